@@ -71,3 +71,21 @@ def is_data_name(name: Column) -> Column:
     for s in DATA_SUFFIXES:
         cond = name.endswith(s) if cond is None else cond | name.endswith(s)
     return cond
+
+
+def over_staged(fn, *dictionaries: str):
+    """A ``(spark, tables_dir)`` job running ``fn(staged, *dictionary_frames)``.
+
+    ``dictionaries`` name lookup tables read from the same folder (states,
+    municipalities, industry classes, ...).
+    """
+    from lakeprep.sources.deliveries import Tables
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        tables = Tables(spark, tables_dir)
+        return fn(staged(spark, tables_dir), *[tables.read(d) for d in dictionaries])
+
+    job.__name__ = fn.__name__
+    job.__qualname__ = fn.__qualname__
+    job.__doc__ = fn.__doc__
+    return job
