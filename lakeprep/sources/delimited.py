@@ -194,16 +194,18 @@ def _fits_long(c: Column) -> Column:
     return c.rlike(SIGNED_INTEGER) & c.try_cast("bigint").isNotNull()
 
 
-def infer_types(records: DataFrame, n: int, dialect: Dialect = DEFAULT_DIALECT) -> list[str]:
-    """Narrowest type fitting every non-empty value at each position.
+def field_type_profile(
+    records: DataFrame, n: int, dialect: Dialect = DEFAULT_DIALECT, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per position (and per ``by`` group): how many values are present and which types fit.
 
-    The candidates are ``int``, ``bigint``, ``double`` and ``string``, tried
-    in that order; surrounding spaces are ignored and a position with no
-    value at all is ``string``.  One aggregation pass with partial
-    (map-side) aggregation; only one row of counters reaches the driver.
+    Columns: ``*by``, ``position``, ``present`` and ``not_int``, ``not_long``,
+    ``not_double`` (counts of present values that do not fit).  One
+    aggregation pass with partial (map-side) aggregation; the wide counter
+    row is then unpivoted to one row per position.
     """
     s = field_struct(F.col("value"), n, dialect, trim=True)
-    fields = records.select(s.alias("_f")).select("_f.*")
+    fields = records.select(*by, s.alias("_f")).select(*by, "_f.*")
     aggs = []
     for i in range(n):
         c = F.col(f"c{i}")
@@ -214,20 +216,41 @@ def infer_types(records: DataFrame, n: int, dialect: Dialect = DEFAULT_DIALECT)
             F.count(F.when(present & ~_fits_long(c), 1)).alias(f"l{i}"),
             F.count(F.when(present & c.try_cast("double").isNull(), 1)).alias(f"d{i}"),
         ]
-    row = fields.agg(*aggs).first()
-    out = []
-    for i in range(n):
-        if row[f"p{i}"] == 0:
-            out.append("string")
-        elif row[f"i{i}"] == 0:
-            out.append("int")
-        elif row[f"l{i}"] == 0:
-            out.append("bigint")
-        elif row[f"d{i}"] == 0:
-            out.append("double")
-        else:
-            out.append("string")
-    return out
+    wide = fields.groupBy(*by).agg(*aggs)
+    cells = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.col(f"p{i}").alias("present"),
+            F.col(f"i{i}").alias("not_int"),
+            F.col(f"l{i}").alias("not_long"),
+            F.col(f"d{i}").alias("not_double"),
+        )
+        for i in range(n)
+    ]
+    return wide.select(*by, F.inline(F.array(*cells)))
+
+
+def fitted_type() -> Column:
+    """The narrowest type name fitting a :func:`field_type_profile` row."""
+    return (
+        F.when(F.col("present") == 0, "string")
+        .when(F.col("not_int") == 0, "int")
+        .when(F.col("not_long") == 0, "bigint")
+        .when(F.col("not_double") == 0, "double")
+        .otherwise("string")
+    )
+
+
+def infer_types(records: DataFrame, n: int, dialect: Dialect = DEFAULT_DIALECT) -> list[str]:
+    """Narrowest type fitting every non-empty value at each position.
+
+    The candidates are ``int``, ``bigint``, ``double`` and ``string``, tried
+    in that order; surrounding spaces are ignored and a position with no
+    value at all is ``string``.  Only ``n`` small rows reach the driver.
+    """
+    prof = field_type_profile(records, n, dialect).select("position", fitted_type().alias("t"))
+    got = {r["position"]: r["t"] for r in prof.collect()}
+    return [got.get(i, "string") for i in range(n)]
 
 
 _TYPES = {
