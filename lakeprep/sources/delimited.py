@@ -200,34 +200,24 @@ def field_type_profile(
     """Per position (and per ``by`` group): how many values are present and which types fit.
 
     Columns: ``*by``, ``position``, ``present`` and ``not_int``, ``not_long``,
-    ``not_double`` (counts of present values that do not fit).  One
-    aggregation pass with partial (map-side) aggregation; the wide counter
-    row is then unpivoted to one row per position.
+    ``not_double`` (counts of present values that do not fit).  Fields are
+    unpivoted to (position, value) pairs and aggregated with partial
+    (map-side) aggregation, so only a few rows per position and task are
+    shuffled.
     """
     s = field_struct(F.col("value"), n, dialect, trim=True)
-    fields = records.select(*by, s.alias("_f")).select(*by, "_f.*")
-    aggs = []
-    for i in range(n):
-        c = F.col(f"c{i}")
-        present = c.isNotNull()
-        aggs += [
-            F.count(F.when(present, 1)).alias(f"p{i}"),
-            F.count(F.when(present & ~_fits_int(c), 1)).alias(f"i{i}"),
-            F.count(F.when(present & ~_fits_long(c), 1)).alias(f"l{i}"),
-            F.count(F.when(present & c.try_cast("double").isNull(), 1)).alias(f"d{i}"),
-        ]
-    wide = fields.groupBy(*by).agg(*aggs)
-    cells = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.col(f"p{i}").alias("present"),
-            F.col(f"i{i}").alias("not_int"),
-            F.col(f"l{i}").alias("not_long"),
-            F.col(f"d{i}").alias("not_double"),
-        )
-        for i in range(n)
-    ]
-    return wide.select(*by, F.inline(F.array(*cells)))
+    cells = F.array(
+        *[F.struct(F.lit(i).alias("position"), F.col(f"_f.c{i}").alias("v")) for i in range(n)]
+    )
+    long = records.select(*by, s.alias("_f")).select(*by, F.inline(cells))
+    v = F.col("v")
+    present = v.isNotNull()
+    return long.groupBy(*by, "position").agg(
+        F.count(v).alias("present"),
+        F.count(F.when(present & ~_fits_int(v), 1)).alias("not_int"),
+        F.count(F.when(present & ~_fits_long(v), 1)).alias("not_long"),
+        F.count(F.when(present & v.try_cast("double").isNull(), 1)).alias("not_double"),
+    )
 
 
 def fitted_type() -> Column:
