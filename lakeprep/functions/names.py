@@ -9,7 +9,6 @@ the list of names held by the Spark driver and never touch cell values.
 from __future__ import annotations
 
 import re
-import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Sequence
@@ -18,13 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
-# The name helpers run inside Python workers through a pandas UDF; ship them
-# with the UDF so workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _NON_WORD = re.compile(r"[^\w]")
 
 
