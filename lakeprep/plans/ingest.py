@@ -134,13 +134,16 @@ def derive_schema(
     return SampledSchema(headers=headers, names=names, types=types, pinned=pinned)
 
 
-def stage_records(records: DataFrame, schema: SampledSchema, spec: IngestSpec) -> DataFrame:
+def stage_records(
+    records: DataFrame, schema: SampledSchema, spec: IngestSpec, carry: Sequence[str] = ()
+) -> DataFrame:
     """Parse raw records under the pinned schema and apply the conversions.
 
     Output columns: the delivery's columns in order, then ``file_name``
-    (when lineage is kept), then the constants and the state key.
+    (when lineage is kept) and any ``carry`` columns of ``records``, then the
+    constants and the state key.
     """
-    keep = ["file_name"] if spec.with_lineage else []
+    keep = (["file_name"] if spec.with_lineage else []) + list(carry)
     parsed = split_fields(
         records, schema.names, spec.dialect, trim=True, types=schema.types, keep=keep
     )
