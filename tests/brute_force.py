@@ -133,6 +133,12 @@ def decimal_comma(v: str | None):
 
 def stage(folder: str) -> pd.DataFrame:
     """The staged rows (without the lineage column), plus ``source_name``."""
+    names, records = stage_rows(folder)
+    return pd.DataFrame.from_records(records, columns=names + ["ano", "uf", "source_name"])
+
+
+def stage_rows(folder: str) -> tuple[list[str], list[dict]]:
+    """Column names and staged rows as dicts (NULL is None), plus ``source_name``."""
     files = current_files(folder)
     lines = file_lines(folder)
     sample = lines[int(files.file_id.iloc[0])]
@@ -161,4 +167,4 @@ def stage(folder: str) -> pd.DataFrame:
             row["ano"] = 2020
             row["source_name"] = fname
             records.append(row)
-    return pd.DataFrame.from_records(records, columns=names + ["ano", "uf", "source_name"])
+    return names, records
