@@ -217,11 +217,14 @@ BAND_FEATURES = (
 )
 
 
-def pay_band_classifier(staged_df: DataFrame, holdout: int = 5, max_depth: int = 10) -> DataFrame:
+def pay_band_classifier(
+    staged_df: DataFrame, holdout: int = 5, max_depth: int = 5, min_leaf: int = 50
+) -> DataFrame:
     """Train a decision tree for the average-pay band and score held-out links.
 
     Rows are split by a hash of their content: one in ``holdout`` is held
-    out.  Returns, per true band of the held-out links, how many there are,
+    out.  The tree is kept shallow with large leaves: pay bands are noisy and
+    a deep tree fits the noise.  Returns, per true band of the held-out links, how many there are,
     how many the model gets right and the accuracy, plus an ``all`` row.
     """
     label = F.col("faixa_remun_media_sm").cast("double")
@@ -234,7 +237,9 @@ def pay_band_classifier(staged_df: DataFrame, holdout: int = 5, max_depth: int =
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(BAND_FEATURES), outputCol="features"),
-            DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=7),
+            DecisionTreeClassifier(
+                maxDepth=max_depth, maxBins=64, minInstancesPerNode=min_leaf, seed=7
+            ),
         ]
     ).fit(train)
     scored = model.transform(test).select(

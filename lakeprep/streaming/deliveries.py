@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.plans.audits import LATE_AFTER_HOURS, data_lines, lag_hours
 from lakeprep.plans.incremental import DeliveryStore
-from lakeprep.sources.deliveries import LISTING_COLUMNS, Tables, data_deliveries, is_data_file
+from lakeprep.sources.deliveries import LISTING_COLUMNS, Tables, is_data_file
 from lakeprep.workspace import new_work_dir
 
 
@@ -38,15 +38,28 @@ class StreamRun:
         return f"{self.root}/output"
 
 
-def listing_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The delivery listing of a tables folder as a stream of rows."""
-    path = f"{tables_dir.rstrip('/')}/source_files.parquet"
-    schema = spark.read.parquet(path).select(*LISTING_COLUMNS).schema
+# Columns of the delivery listing, in order.
+LISTING_SCHEMA = (
+    "file_id bigint, file_name string, source_path string, "
+    "delivered_at timestamp, exported_at timestamp, is_gzip boolean"
+)
+
+
+def listing_stream(
+    spark: SparkSession, folder: str, pattern: str = "source_files.parquet", files_per_batch: int = 1
+) -> DataFrame:
+    """Listing files named ``pattern`` anywhere under ``folder``, as a stream of rows.
+
+    New listing files dropped into the folder (or its subfolders) are picked
+    up by the next run; files already processed are remembered in the
+    checkpoint.
+    """
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "source_files.parquet")
+        spark.readStream.schema(LISTING_SCHEMA)
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
+        .parquet(folder)
         .select(*LISTING_COLUMNS)
     )
 
@@ -141,12 +154,10 @@ def stream_latest_delivery_per_file(
     return spark.read.parquet(run.output)
 
 
-def data_line_counts(tables: Tables) -> DataFrame:
-    """Data lines (non-blank, after the header, header repeats excluded) per data delivery."""
-    files = data_deliveries(tables.source_files)
-    return data_lines(files, tables.source_lines).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+def data_line_counts(source_lines: DataFrame) -> DataFrame:
+    """Data lines (non-blank, after the header, header repeats excluded) per delivered file."""
+    files = source_lines.filter(F.col("line_no") == 0).select("file_id")
+    return data_lines(files, source_lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def lines_per_day(listing: DataFrame, line_counts: DataFrame) -> DataFrame:
@@ -165,7 +176,7 @@ def stream_lines_per_delivery_day(
     run = _run_dir(spark, root, "stream-days")
     tables = Tables(spark, tables_dir)
     counts_path = f"{run.root}/line_counts"
-    data_line_counts(tables).write.mode("overwrite").parquet(counts_path)
+    data_line_counts(tables.source_lines).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     q = (
         lines_per_day(listing_stream(spark, tables_dir), counts)
