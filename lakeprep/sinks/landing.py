@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from lakeprep.functions.convert import decode_latin1, drop_trailing_cr, is_blank
 from lakeprep.operators.joins import join_small
 
-# Lines per landed part file; bounds the work of one writer task.
+# Most lines per landed part file; bounds the work of one writer or reader task.
 PART_LINES = 1_000_000
+# Fewest lines per part when a small delivery is cut to use every core.
+MIN_PART_LINES = 10_000
 
 MANIFEST = "_manifest"
 
@@ -31,16 +33,24 @@ def manifest_path(raw_dir: str) -> str:
     return f"{raw_dir.rstrip('/')}/{MANIFEST}"
 
 
+def choose_part_lines(total_lines: int, parallelism: int) -> int:
+    """Part size: about two parts per core overall, within [MIN_PART_LINES, PART_LINES]."""
+    target = -(-total_lines // max(2 * parallelism, 1))
+    return int(min(PART_LINES, max(MIN_PART_LINES, target)))
+
+
 def land_raw(
     files: DataFrame,
     lines: DataFrame,
     raw_dir: str,
-    part_lines: int = PART_LINES,
+    part_lines: int | None = None,
 ) -> DataFrame:
     """Write the lines of ``files`` (``file_id``, ``file_name``) into ``raw_dir``.
 
     ``lines`` has ``file_id``, ``line_no`` and ``line`` (binary, without the
-    ``\\n``).  The whole raw folder is replaced.  Returns the manifest.
+    ``\\n``).  The whole raw folder is replaced.  Parts hold ``part_lines``
+    lines, or a size chosen from the total line count and the cluster's
+    parallelism.  Returns the manifest.
     """
     spark = files.sparkSession
     picked = join_small(
@@ -49,22 +59,19 @@ def land_raw(
         "file_id",
     )
     body_line = (F.col("line_no") > 0) & ~is_blank(drop_trailing_cr(decode_latin1("line")))
-    manifest = (
-        picked.groupBy("file_id", "delivery")
-        .agg(
-            F.min_by("line", "line_no").alias("header"),
-            F.max("line_no").alias("last_line"),
-            F.count(F.when(body_line, 1)).alias("lines"),
-        )
-        .withColumn(
-            "parts",
-            (F.floor((F.greatest(F.col("last_line"), F.lit(1)) - 1) / part_lines) + 1).cast("int"),
-        )
-        .drop("last_line")
+    stats = picked.groupBy("file_id", "delivery").agg(
+        F.min_by("line", "line_no").alias("header"),
+        F.max("line_no").alias("last_line"),
+        F.count(F.when(body_line, 1)).alias("lines"),
     )
-    # The manifest is small (one row per file) and feeds two writes: keep it
-    # in the checkpoint folder instead of recomputing it from the lines.
-    manifest = manifest.checkpoint(eager=True)
+    # One row per file, feeding the part plan and two writes: keep it in the
+    # checkpoint folder instead of recomputing it from the lines.
+    stats = stats.checkpoint(eager=True)
+    if part_lines is None:
+        total = stats.agg(F.sum("last_line")).first()[0] or 0
+        part_lines = choose_part_lines(total, spark.sparkContext.defaultParallelism)
+    parts = (F.floor((F.greatest(F.col("last_line"), F.lit(1)) - 1) / part_lines) + 1).cast("int")
+    manifest = stats.withColumn("parts", parts).drop("last_line")
 
     header_copies = manifest.select(
         "delivery",

@@ -187,11 +187,11 @@ def split_fields(
 # --------------------------------------------------------------------------
 
 def _fits_int(c: Column) -> Column:
-    return c.rlike(SIGNED_INTEGER) & c.try_cast("int").isNotNull()
+    return c.try_cast("int").isNotNull() & c.rlike(SIGNED_INTEGER)
 
 
 def _fits_long(c: Column) -> Column:
-    return c.rlike(SIGNED_INTEGER) & c.try_cast("bigint").isNotNull()
+    return c.try_cast("bigint").isNotNull() & c.rlike(SIGNED_INTEGER)
 
 
 def field_type_profile(

@@ -74,6 +74,26 @@ def _run_dir(spark: SparkSession, root: str | None, label: str) -> StreamRun:
     return StreamRun(root or new_work_dir(spark, label))
 
 
+# What the de-duplicated listing sink holds at the end, in DuckDB SQL.
+DEDUPED_LISTING_SQL = """
+SELECT DISTINCT file_id, file_name, source_path,
+       timezone('UTC', delivered_at) AS delivered_at,
+       timezone('UTC', exported_at) AS exported_at, is_gzip
+FROM source_files
+"""
+
+# The current delivery per data file name, in DuckDB SQL.
+LATEST_DELIVERY_SQL = """
+SELECT file_name,
+       arg_max(file_id, (delivered_at, file_id)) AS file_id,
+       timezone('UTC', max(delivered_at)) AS delivered_at,
+       CAST(count(DISTINCT file_id) AS BIGINT) AS deliveries
+FROM source_files
+WHERE file_name LIKE '%.txt' OR file_name LIKE '%.txt.gz'
+GROUP BY file_name
+"""
+
+
 def dedupe_listing(listing: DataFrame) -> DataFrame:
     """Drop listing rows whose file_id was seen before (state kept in the checkpoint)."""
     return listing.dropDuplicates(["file_id"])
