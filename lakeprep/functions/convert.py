@@ -17,6 +17,9 @@ SIGNED_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 # A signed whole number, as an integer reader accepts it: "007", "+4", "-12".
 SIGNED_INTEGER = r"^[+-]?\d+$"
 
+# A decimal number with an optional exponent: "1.5", "-.5", "5.", "1e3".
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.convert import (
+    DECIMAL_NUMBER,
     SIGNED_INTEGER,
     decode_latin1,
     drop_trailing_cr,
@@ -134,12 +135,14 @@ def raw_records(
     repeat of it).  The per-file headers come from the landing manifest and
     are broadcast only when the file count allows it.
     """
-    lines = read_raw_lines(spark, raw_dir)
+    # Blank lines are found on the undecoded bytes (only bytes up to 0x20,
+    # a trailing CR included), so only kept lines are decoded.
+    lines = read_raw_lines(spark, raw_dir).filter(~is_blank("value"))
     if dialect.charset.upper() in ("ISO-8859-1", "LATIN1"):
         text = decode_latin1("value")
     else:
         text = F.decode(F.col("value").cast("binary"), dialect.charset)
-    lines = lines.withColumn("value", drop_trailing_cr(text)).filter(~is_blank("value"))
+    lines = lines.withColumn("value", drop_trailing_cr(text))
     headers = manifest.select(
         F.col("delivery").alias("h_delivery"),
         drop_trailing_cr(decode_latin1("header")).alias("h_value"),
@@ -186,12 +189,29 @@ def split_fields(
 # Type inference
 # --------------------------------------------------------------------------
 
-def _fits_int(c: Column) -> Column:
-    return c.try_cast("int").isNotNull() & c.rlike(SIGNED_INTEGER)
+# Narrowest type codes, ordered so that a wider code fits everything a
+# narrower one does: the type of a column is the largest code of its values.
+_TYPE_CODES = ("int", "bigint", "double", "string")
 
 
-def _fits_long(c: Column) -> Column:
-    return c.try_cast("bigint").isNotNull() & c.rlike(SIGNED_INTEGER)
+def type_code(v: Column) -> Column:
+    """Code of the narrowest type fitting a (trimmed) text value: 0 NULL, 1 int ... 4 string.
+
+    Patterns are tested before any cast, so text that is no number never
+    reaches a failing cast (whose error path is costly).
+    """
+    as_double = F.when(v.try_cast("double").isNotNull(), 3).otherwise(4)
+    whole = (
+        F.when(v.try_cast("int").isNotNull(), 1)
+        .when(v.try_cast("bigint").isNotNull(), 2)
+        .otherwise(as_double)
+    )
+    return (
+        F.when(v.isNull(), 0)
+        .when(~v.rlike(DECIMAL_NUMBER), 4)
+        .when(v.rlike(SIGNED_INTEGER), whole)
+        .otherwise(as_double)
+    )
 
 
 def field_type_profile(
@@ -201,22 +221,22 @@ def field_type_profile(
 
     Columns: ``*by``, ``position``, ``present`` and ``not_int``, ``not_long``,
     ``not_double`` (counts of present values that do not fit).  Fields are
-    unpivoted to (position, value) pairs and aggregated with partial
-    (map-side) aggregation, so only a few rows per position and task are
-    shuffled.
+    unpivoted to (position, value) pairs, each value gets its narrowest type
+    code once, and the counts are aggregated with partial (map-side)
+    aggregation, so only a few rows per position and task are shuffled.
     """
     s = field_struct(F.col("value"), n, dialect, trim=True)
     cells = F.array(
         *[F.struct(F.lit(i).alias("position"), F.col(f"_f.c{i}").alias("v")) for i in range(n)]
     )
     long = records.select(*by, s.alias("_f")).select(*by, F.inline(cells))
-    v = F.col("v")
-    present = v.isNotNull()
-    return long.groupBy(*by, "position").agg(
-        F.count(v).alias("present"),
-        F.count(F.when(present & ~_fits_int(v), 1)).alias("not_int"),
-        F.count(F.when(present & ~_fits_long(v), 1)).alias("not_long"),
-        F.count(F.when(present & v.try_cast("double").isNull(), 1)).alias("not_double"),
+    code = long.select(*by, "position", type_code(F.col("v")).alias("t"))
+    t = F.col("t")
+    return code.groupBy(*by, "position").agg(
+        F.count(F.when(t > 0, 1)).alias("present"),
+        F.count(F.when(t > 1, 1)).alias("not_int"),
+        F.count(F.when(t > 2, 1)).alias("not_long"),
+        F.count(F.when(t > 3, 1)).alias("not_double"),
     )
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 SIGNED_DECIMAL = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$")
+DECIMAL_NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
 INTEGER = re.compile(r"^[+-]?\d+$")
 
 
@@ -80,11 +81,9 @@ def infer(values: list[str | None]) -> str:
         return "int"
     if all(fits(v, -(2**63), 2**63 - 1) for v in vals):
         return "bigint"
-    try:
-        [float(v) for v in vals]
+    if all(DECIMAL_NUMBER.match(v) for v in vals):
         return "double"
-    except ValueError:
-        return "string"
+    return "string"
 
 
 def field_values(line: str, n: int) -> list[str | None]:
