@@ -7,7 +7,7 @@ and a shuffle of small summaries, whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators.explore import count_by
@@ -73,8 +73,9 @@ def approx_heavy_municipalities(staged_df: DataFrame, share: float = 0.01) -> Da
     reported counts exact, well inside any error allowance.
     """
     counts = count_by(staged_df.filter(F.col("municipio").isNotNull()), "municipio", name="c")
-    total = F.sum("c").over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(F.col("c") >= share * F.col("_total")).select(
+    counts = counts.checkpoint(eager=True)
+    total = counts.agg(F.sum("c")).first()[0] or 0
+    return counts.filter(F.col("c") >= F.lit(share * total)).select(
         "municipio", F.col("c").cast("double").alias("estimate")
     )
 

@@ -33,7 +33,6 @@ from lakeprep.sources.delimited import SampledSchema, raw_records, schema_of
 from lakeprep.workspace import new_work_dir
 
 _LOG_SCHEMA = "file_name string, file_id bigint, delivered_at timestamp, n bigint"
-_LOG_UF_SCHEMA = "file_id bigint, uf int, n bigint"
 
 
 def _newer(at: str, fid: str, cur_at: str, cur_id: str):

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.plans.ingest import StagedRun, ingest_normalized_job, reopen
-from lakeprep.sources.deliveries import DATA_SUFFIXES
 from lakeprep.workspace import local_path
 
 _LOCK = threading.Lock()
@@ -66,13 +65,6 @@ def source_file_name(location: Column | str) -> Column:
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
-def is_data_name(name: Column) -> Column:
-    cond = None
-    for s in DATA_SUFFIXES:
-        cond = name.endswith(s) if cond is None else cond | name.endswith(s)
-    return cond
-
-
 def over_staged(fn, *dictionaries: str):
     """A ``(spark, tables_dir)`` job running ``fn(staged, *dictionary_frames)``.
 

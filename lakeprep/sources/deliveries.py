@@ -82,8 +82,3 @@ def current_data_files(source_files: DataFrame) -> DataFrame:
             F.col("d.is_gzip").alias("is_gzip"),
         )
     )
-
-
-def delivery_order(df: DataFrame) -> Column:
-    """Sort key of deliveries: arrival time, then file_id."""
-    return F.struct(df["delivered_at"], df["file_id"])

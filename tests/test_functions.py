@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeprep.functions.convert import code_prefix, decimal_comma, lenient_int
 from lakeprep.functions.names import (

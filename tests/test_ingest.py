@@ -5,7 +5,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeprep.plans.ingest import ingest_mapped_job, ingest_normalized_job
 from lakeprep.plans.staging import source_file_name
