@@ -213,23 +213,27 @@ BAND_FEATURES = (
     "natureza_juridica",
     "tipo_vinculo",
     "uf",
+    "faixa_etaria",
+    "faixa_hora_contrat",
 )
 
 
 def pay_band_classifier(
-    staged_df: DataFrame, holdout: int = 5, max_depth: int = 5, min_leaf: int = 50
+    staged_df: DataFrame, holdout: int = 5, max_depth: int = 4, min_leaf: int = 100
 ) -> DataFrame:
     """Train a decision tree for the average-pay band and score held-out links.
 
-    Rows are split by a hash of their content: one in ``holdout`` is held
-    out.  The tree is kept shallow with large leaves: pay bands are noisy and
+    Rows are split by a hash of their content (not of the lineage column,
+    which changes with every staging): one in ``holdout`` is held out.  The tree is kept shallow with large leaves: pay bands are noisy and
     a deep tree fits the noise.  Returns, per true band of the held-out links, how many there are,
     how many the model gets right and the accuracy, plus an ``all`` row.
     """
     label = F.col("faixa_remun_media_sm").cast("double")
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in BAND_FEATURES]
     rows = staged_df.filter(F.col("faixa_remun_media_sm").between(1, 12)).select(
-        label.alias("label"), *feats, F.xxhash64(*staged_df.columns).alias("_h")
+        label.alias("label"),
+        *feats,
+        F.xxhash64(*[c for c in staged_df.columns if c != "file_name"]).alias("_h"),
     )
     held = F.pmod(F.col("_h"), F.lit(holdout)) == 0
     train, test = rows.filter(~held), rows.filter(held)
