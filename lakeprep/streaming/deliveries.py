@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.plans.audits import LATE_AFTER_HOURS, data_lines, lag_hours
@@ -186,7 +186,12 @@ def lines_per_day(listing: DataFrame, line_counts: DataFrame) -> DataFrame:
     return d.groupBy(F.window("delivered_at", "1 day")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
-    ).select(F.to_date(F.col("window.start")).alias("day"), "deliveries", "lines")
+    ).select(utc_day(F.col("window.start")).alias("day"), "deliveries", "lines")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def stream_lines_per_delivery_day(
