@@ -57,11 +57,11 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_file_name(location: Column | str) -> Column:
     """The delivered file name behind a lineage location.
 
-    Landed files live under ``delivery=<file name>/``; the folder value is
-    path-escaped by the writer, so it is unescaped here ('+' is kept).
+    Landed files are the folders ``delivery=<file name>``; the folder value
+    is path-escaped by the writer, so it is unescaped here ('+' is kept).
     """
     c = F.col(location) if isinstance(location, str) else location
-    raw = F.regexp_extract(c, r"/delivery=([^/]+)/", 1)
+    raw = F.regexp_extract(c, r"/delivery=([^/]+)(/|$)", 1)
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 

@@ -109,16 +109,18 @@ def with_source_file(df: DataFrame, name: str = "file_name") -> DataFrame:
 def read_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every line of a landed raw zone, undecoded.
 
-    Columns: ``file_name`` (URI of the part file), ``delivery`` (the
-    delivered file name, from the folder) and ``value`` (the line's bytes
-    as a string column, with any ``\\r`` kept).  Lines are split on ``\\n``
-    only, so a carriage return inside a line is data.
+    Columns: ``file_name`` (URI of the landed file: the delivery's folder,
+    whatever part the line sits in), ``delivery`` (the delivered file name,
+    from the folder) and ``value`` (the line's bytes as a string column, with
+    any ``\\r`` kept).  Lines are split on ``\\n`` only, so a carriage return
+    inside a line is data.
     """
+    landed_file = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/part=[^/]*/[^/]*$", 1)
     return (
         spark.read.schema("value string, delivery string, part int")
         .option("lineSep", "\n")
         .text(raw_dir)
-        .select(F.col("_metadata.file_path").alias("file_name"), "delivery", "value")
+        .select(landed_file.alias("file_name"), "delivery", "value")
     )
 
 

@@ -85,3 +85,31 @@ def test_mapped_agrees_with_normalized(spark, small):
     for root, _, files in os.walk(local):
         parts = [f for f in files if f.endswith(".parquet")]
         assert len(parts) <= 50
+
+
+def test_small_parts_keep_one_lineage_per_file(spark, small):
+    import gzip
+    import tempfile
+
+    from lakeprep.sinks.landing import land_raw
+    from lakeprep.sources.deliveries import Tables, current_data_files
+    from lakeprep.sources.delimited import raw_records
+
+    tables = Tables(spark, small)
+    files = current_data_files(tables.source_files)
+    raw = tempfile.mkdtemp(prefix="parts-", dir="/tmp") + "/raw"
+    manifest = land_raw(files, tables.source_lines, raw, part_lines=100)
+    lines = brute_force.file_lines(small)
+    for r in manifest.collect():
+        assert r.parts == max(1, -(-(len(lines[r.file_id]) - 1) // 100))
+        folder = os.path.join(raw, f"delivery={r.delivery}")
+        parts = sorted(os.listdir(folder))
+        assert len(parts) == r.parts
+        for p in parts:
+            gz = [f for f in os.listdir(os.path.join(folder, p)) if f.endswith(".gz")]
+            assert len(gz) == 1
+            assert gzip.open(os.path.join(folder, p, gz[0])).readline().rstrip(b"\n") == bytes(r.header)
+    records = raw_records(spark, raw, manifest)
+    assert records.select("file_name").distinct().count() == files.count()
+    expected = sum(len(brute_force.data_lines(lines[int(f)])) for f in brute_force.current_files(small).file_id)
+    assert records.count() == expected
