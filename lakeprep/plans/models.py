@@ -149,56 +149,114 @@ def kmeans_municipality_industry_mix(staged_df: DataFrame, k: int = 8, rounds: i
 
 # Largest number of vectors broadcast whole to the similarity search.
 SIMILARITY_BROADCAST_MAX = 200_000
+# Vectors per block when the search runs block against block instead.
+SIMILARITY_BLOCK_ROWS = 20_000
+
+
+def _unit_rows(mat: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(mat, axis=1)
+    return np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
+
+
+def _top_similar(q_codes, q_unit, c_codes, c_unit, top: int) -> pd.DataFrame:
+    """For each query vector, the ``top`` most similar candidates (ties: smaller code), self excluded."""
+    sims = q_unit @ c_unit.T
+    out = []
+    for row, code in enumerate(q_codes):
+        keep = c_codes != code
+        cand_codes, cand_s = c_codes[keep], sims[row][keep]
+        order = np.lexsort((cand_codes, -cand_s))[:top]
+        out.append(
+            pd.DataFrame(
+                {
+                    "municipio": np.int32(code),
+                    "neighbour": cand_codes[order].astype(np.int32),
+                    "similarity": cand_s[order],
+                }
+            )
+        )
+    if not out:
+        return pd.DataFrame({"municipio": [], "neighbour": [], "similarity": []})
+    return pd.concat(out, ignore_index=True)
+
+
+def _rank(df: pd.DataFrame, top: int) -> pd.DataFrame:
+    df = df.sort_values(["municipio", "similarity", "neighbour"], ascending=[True, False, True])
+    df = df.groupby("municipio", sort=False).head(top).copy()
+    df["rank"] = df.groupby("municipio").cumcount().astype(np.int32) + 1
+    return df[["municipio", "rank", "neighbour", "similarity"]]
 
 
 def similar_municipalities_top5(
-    staged_df: DataFrame, min_rows: int = 50, top: int = 5
+    staged_df: DataFrame,
+    min_rows: int = 50,
+    top: int = 5,
+    broadcast_max: int = SIMILARITY_BROADCAST_MAX,
+    block_rows: int = SIMILARITY_BLOCK_ROWS,
 ) -> DataFrame:
-    """For each municipality with enough links, the ``top`` most similar mixes (cosine)."""
+    """For each municipality with enough links, the ``top`` most similar mixes (cosine).
+
+    Exact: every pair is scored.  Up to ``broadcast_max`` vectors the whole
+    set is broadcast and each task scores its slice against it; beyond that,
+    vectors are hashed into blocks, every (query block, candidate block)
+    pair is scored in its own task keeping a local top list, and the lists
+    are merged per municipality.
+    """
     spark = staged_df.sparkSession
     cols = [f"s{s}" for s in SUBSECTORS]
     vectors = subsector_mix(staged_df).filter(F.col("rows") >= min_rows).select("municipio", *cols)
     vectors = vectors.checkpoint(eager=True)
     n = vectors.count()
-    if n > SIMILARITY_BROADCAST_MAX:
-        raise ValueError(
-            f"{n} municipalities exceed the {SIMILARITY_BROADCAST_MAX} vectors the search broadcasts"
+    schema = "municipio int, rank int, neighbour int, similarity double"
+    if n <= broadcast_max:
+        pdf = vectors.toPandas().sort_values("municipio")
+        shared = spark.sparkContext.broadcast(
+            (pdf["municipio"].to_numpy(), _unit_rows(pdf[cols].to_numpy(dtype=float)))
         )
-    pdf = vectors.toPandas().sort_values("municipio")
-    codes = pdf["municipio"].to_numpy()
-    mat = pdf[cols].to_numpy(dtype=float)
-    norms = np.linalg.norm(mat, axis=1)
-    unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-    shared = spark.sparkContext.broadcast((codes, unit))
-
-    def search(batches):
-        all_codes, all_unit = shared.value
-        for b in batches:
-            q = b[cols].to_numpy(dtype=float)
-            qn = np.linalg.norm(q, axis=1)
-            qu = np.divide(q, qn[:, None], out=np.zeros_like(q), where=qn[:, None] > 0)
-            sims = qu @ all_unit.T
-            out = []
-            for row, code in enumerate(b["municipio"].to_numpy()):
-                s = sims[row]
-                keep = all_codes != code
-                cand_codes, cand_s = all_codes[keep], s[keep]
-                order = np.lexsort((cand_codes, -cand_s))[:top]
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "municipio": code,
-                            "rank": np.arange(1, len(order) + 1, dtype=np.int32),
-                            "neighbour": cand_codes[order].astype(np.int32),
-                            "similarity": cand_s[order],
-                        }
-                    )
-                )
-            if out:
-                yield pd.concat(out, ignore_index=True)
 
-    schema = "municipio int, rank int, neighbour int, similarity double"
-    return vectors.mapInPandas(search, schema)
+        def search(batches):
+            all_codes, all_unit = shared.value
+            for b in batches:
+                q = _unit_rows(b[cols].to_numpy(dtype=float))
+                yield _rank(_top_similar(b["municipio"].to_numpy(), q, all_codes, all_unit, top), top)
+
+        return vectors.mapInPandas(search, schema)
+
+    blocks = max(2, -(-n // block_rows))
+    block = F.pmod(F.xxhash64("municipio"), F.lit(blocks)).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    queries = vectors.select(block.alias("qb"), others.alias("cb"), "municipio", *cols)
+    # Both sides come from the same vectors: the candidate columns get their
+    # own names so the two sides of the cogroup stay distinct.
+    candidates = vectors.select(
+        others.alias("qb"),
+        block.alias("cb"),
+        F.col("municipio").alias("c_municipio"),
+        *[F.col(c).alias(f"c_{c}") for c in cols],
+    )
+
+    def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return pd.DataFrame(
+                {
+                    "municipio": pd.Series([], dtype="int32"),
+                    "neighbour": pd.Series([], dtype="int32"),
+                    "similarity": pd.Series([], dtype="float64"),
+                }
+            )
+        local = _top_similar(
+            q["municipio"].to_numpy(),
+            _unit_rows(q[cols].to_numpy(dtype=float)),
+            c["c_municipio"].to_numpy(),
+            _unit_rows(c[[f"c_{x}" for x in cols]].to_numpy(dtype=float)),
+            top,
+        )
+        return local.astype({"municipio": "int32", "neighbour": "int32", "similarity": "float64"})
+
+    partial = queries.groupBy("qb", "cb").cogroup(candidates.groupBy("qb", "cb")).applyInPandas(
+        score, "municipio int, neighbour int, similarity double"
+    )
+    return partial.groupBy("municipio").applyInPandas(lambda g: _rank(g, top), schema)
 
 
 # Features of the pay-band classifier: worker, job and employer attributes.

@@ -175,3 +175,12 @@ def test_imputation_fills_missing_pay(case):
         assert got[c].imputed == missing
         assert math.isclose(got[c].total_observed, observed, rel_tol=1e-9)
         assert got[c].total_with_imputed >= got[c].total_observed
+
+
+def test_similarity_block_path_equals_broadcast_path(case):
+    spark, folder, df, rows = case
+    broadcast = models.similar_municipalities_top5(df).collect()
+    blocked = models.similar_municipalities_top5(df, broadcast_max=0, block_rows=40).collect()
+    cols = ["municipio", "rank", "neighbour", "similarity"]
+    assert_df(spark.createDataFrame(blocked, "municipio int, rank int, neighbour int, similarity double"),
+              [r.asDict() for r in broadcast], cols)
