@@ -55,7 +55,7 @@ numeric_text = st.text(alphabet="0123456789 +-.,eEnão", max_size=12)
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(numeric_text, min_size=50, max_size=200))
-def test_conversions_match_reference(spark, values):
+def test_conversions_match_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = df.select(lenient_int("v").alias("i"), decimal_comma("v").alias("d")).collect()
     for v, r in zip(values, got):
