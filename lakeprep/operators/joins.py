@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def maybe_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
@@ -18,8 +23,7 @@ def maybe_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     the frame is returned unchanged and Spark (with adaptive execution) picks a
     shuffle join.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return F.broadcast(small) if is_small(small, max_rows) else small
 
 
 def join_small(
