@@ -194,14 +194,14 @@ class DeliveryStore:
         return self.current().select("file_name", "file_id", "n", "applied")
 
 
-def arrival_batches(deliveries: DataFrame, unit: str = "week") -> list:
+def arrival_batches(deliveries: DataFrame, unit: str = "month") -> list:
     """Batch keys (start of each arrival ``unit``), in order; one small row per batch."""
     key = F.date_trunc(unit, "delivered_at")
     return [r[0] for r in deliveries.select(key.alias("k")).distinct().orderBy("k").collect()]
 
 
 def ingest_incremental(
-    spark: SparkSession, tables_dir: str, root: str | None = None, unit: str = "week"
+    spark: SparkSession, tables_dir: str, root: str | None = None, unit: str = "month"
 ) -> DeliveryStore:
     """Stage deliveries in arrival batches of one ``unit`` each into a store at ``root``.
 
@@ -219,7 +219,7 @@ def ingest_incremental(
 
 
 def ingest_incremental_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged delivery and row count per file name after applying weekly arrival batches."""
+    """Staged delivery and row count per file name after applying monthly arrival batches."""
     store = ingest_incremental(spark, tables_dir)
     return store.per_file().select("file_name", "file_id", "n")
 

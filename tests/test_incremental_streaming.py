@@ -41,7 +41,7 @@ def test_incremental_resume_after_stop(spark, folder, expected):
     starts = arrival_batches(listing)
     from pyspark.sql import functions as F
 
-    key = F.date_trunc("week", "delivered_at")
+    key = F.date_trunc("month", "delivered_at")
     first = DeliveryStore(spark, root)
     for s in starts[: len(starts) // 2]:
         first.apply(listing.filter(key == F.lit(s)), tables.source_lines, s.strftime("%Y%m%dT%H%M%S"))
