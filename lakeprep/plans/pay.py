@@ -147,7 +147,7 @@ def pay_band_consistency(staged: DataFrame) -> DataFrame:
 def pay_outliers_by_occupation(staged: DataFrame, min_links: int = 20, k: float = 3.0) -> DataFrame:
     """Average-pay values above ``q3 + k (q3 - q1)`` per occupation with enough links."""
     rows = staged.filter(F.col("cbo_ocupacao_2002").isNotNull() & _positive(AVG_PAY))
-    hist = value_histogram(rows, ["cbo_ocupacao_2002"], AVG_PAY).cache()
+    hist = value_histogram(rows, ["cbo_ocupacao_2002"], AVG_PAY)
     q = hist.groupBy("cbo_ocupacao_2002").agg(
         F.sum("freq").cast("bigint").alias("n"),
         F.percentile(AVG_PAY, F.array(F.lit(0.25), F.lit(0.75)), F.col("freq")).alias("_q"),
@@ -230,7 +230,23 @@ def tenure_distribution(staged: DataFrame, cap: int = 40) -> DataFrame:
     return staged.groupBy(years.alias("years")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def pay_growth_by_state(staged: DataFrame) -> DataFrame:
+    """Mean January and November pay per state over links paid in both months, and the change.
+
+    ``growth`` is the November mean over the January mean, minus one; links
+    paid in only one of the months are left out so that hires and exits do
+    not pass for pay changes.
+    """
+    jan, nov = F.col(MONTHLY_PAY[0]), F.col(MONTHLY_PAY[10])
+    both = staged.filter((jan > 0) & (nov > 0))
+    agg = both.groupBy("uf").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(jan).alias("mean_jan"), F.avg(nov).alias("mean_nov")
+    )
+    return agg.withColumn("growth", F.col("mean_nov") / F.col("mean_jan") - 1)
+
+
 pay_summary_by_state_job = over_staged(pay_summary_by_state)
+pay_growth_by_state_job = over_staged(pay_growth_by_state)
 median_pay_by_industry_job = over_staged(median_pay_by_industry)
 monthly_payroll_by_state_job = over_staged(monthly_payroll_by_state)
 pay_gap_by_sex_and_state_job = over_staged(pay_gap_by_sex_and_state)
