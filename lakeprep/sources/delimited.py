@@ -5,7 +5,7 @@ Two ways in:
 * ``read_delimited`` is Spark's own CSV file source (header, separator,
   charset, optional schema or full inference).  Use it for files that follow
   one layout.
-* ``raw_records`` + ``parse_records`` read the landed raw zone as text lines,
+* ``raw_records`` + ``split_fields`` read the landed raw zone as text lines,
   drop blank lines and every line equal to its own file's header (repeated
   headers inside a file are common in deliveries), and split the rest with
   ``from_csv`` under a schema bound by position.  The line text stays
