@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.operators.joins import maybe_broadcast
-from lakeprep.plans.ingest import IngestSpec, derive_schema, stage_records
+from lakeprep.plans.ingest import IngestSpec, derive_schema, stage_records, staged_schema
 from lakeprep.plans.presets import EMPLOYMENT_2020
 from lakeprep.sinks.landing import land_raw
+from lakeprep.sinks.parquet import write_staged
 from lakeprep.sources.deliveries import Tables, is_data_file
 from lakeprep.sources.delimited import SampledSchema, raw_records, schema_of
+from lakeprep.sources.staged import read_staged
 from lakeprep.workspace import new_work_dir
 
 _LOG_SCHEMA = "file_name string, file_id bigint, delivered_at timestamp, n bigint"
@@ -194,6 +196,23 @@ class DeliveryStore:
         return self.current().select("file_name", "file_id", "n", "applied")
 
 
+def compact(store: DeliveryStore, path: str) -> DataFrame:
+    """Write the store's visible rows as one plain staged folder at ``path`` and open it.
+
+    Readers of the compacted folder need no delivery log; the store itself is
+    left as it is (its folders are still the record of what was applied).
+    """
+    visible = store.table()
+    write_staged(visible, path, store.spec.partition_by)
+    return read_staged(store.spark, path, schema=staged_schema(visible, store.spec.partition_by))
+
+
+def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply deliveries in monthly batches, then compact the store into a plain staged folder."""
+    store = ingest_incremental(spark, tables_dir)
+    return compact(store, f"{store.root}/compacted")
+
+
 def arrival_batches(deliveries: DataFrame, unit: str = "month") -> list:
     """Batch keys (start of each arrival ``unit``), in order; one small row per batch."""
     key = F.date_trunc(unit, "delivered_at")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.convert import decode_latin1, drop_trailing_cr, is_blank
+from lakeprep.functions.convert import is_blank
 from lakeprep.operators.joins import join_small
 
 # Most lines per landed part file; bounds the work of one writer or reader task.
@@ -58,7 +58,8 @@ def land_raw(
         files.select("file_id", F.col("file_name").alias("delivery")),
         "file_id",
     )
-    body_line = (F.col("line_no") > 0) & ~is_blank(drop_trailing_cr(decode_latin1("line")))
+    # Blank means only bytes up to 0x20 (a trailing CR included): tested on the raw bytes.
+    body_line = (F.col("line_no") > 0) & ~is_blank(F.col("line").cast("string"))
     stats = picked.groupBy("file_id", "delivery").agg(
         F.min_by("line", "line_no").alias("header"),
         F.max("line_no").alias("last_line"),

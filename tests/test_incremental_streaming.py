@@ -119,3 +119,11 @@ def test_streams_survive_restart(spark, folder, expected, arrivals):
         count[day] += 1
         days[day] += len(bf.data_lines(lines[r.file_id])) if r.file_id in lines else 0
     assert_df(out["days"], [dict(day=d, deliveries=count[d], lines=days[d]) for d in count])
+
+
+def test_compaction_equals_one_shot_staging(spark, folder, expected):
+    names, rows = bf.stage_rows(folder)
+    out = incremental.store_compaction(spark, folder)
+    assert out.columns[-3:] == ["file_name", "ano", "uf"]
+    cols = [c for c in names if c != "file_name"] + ["ano", "uf"]
+    assert_df(out, rows, cols)
