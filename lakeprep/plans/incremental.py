@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.operators.joins import maybe_broadcast
-from lakeprep.plans.ingest import IngestSpec, derive_schema, stage_records, staged_schema
+from lakeprep.plans.ingest import (
+    IngestSpec,
+    derive_schema,
+    landed_sample,
+    stage_records,
+    staged_schema,
+)
 from lakeprep.plans.presets import EMPLOYMENT_2020
 from lakeprep.sinks.landing import land_raw
 from lakeprep.sinks.parquet import write_staged
@@ -128,7 +134,7 @@ class DeliveryStore:
         manifest = land_raw(todo, lines, raw_dir)
         schema = self.schema()
         if schema is None:
-            sample = todo.orderBy("file_id").first()["file_name"]
+            sample = landed_sample(manifest)[1]
             schema = derive_schema(self.spark, raw_dir, manifest, sample, self.spec)
             self._save_schema(schema)
         records = raw_records(self.spark, raw_dir, manifest, self.spec.dialect)

@@ -100,6 +100,11 @@ def sample_file(files: DataFrame) -> tuple[int, str]:
     return row["file_id"], row["file_name"]
 
 
+def landed_sample(manifest: DataFrame) -> tuple[int, str]:
+    """The sample among landed files (a delivery with no lines at all has no header to offer)."""
+    return sample_file(manifest.select("file_id", F.col("delivery").alias("file_name")))
+
+
 def derive_schema(
     spark: SparkSession,
     raw_dir: str,
@@ -190,7 +195,7 @@ def run_staging(
     staged_dir = f"{work_dir}/staged"
     files = current_data_files(tables.source_files)
     manifest = land_raw(files, tables.source_lines, raw_dir)
-    sample_id, sample_name = sample_file(files)
+    sample_id, sample_name = landed_sample(manifest)
     records = raw_records(spark, raw_dir, manifest, spec.dialect)
     mapping = None
     if spec.positional_columns:

@@ -16,8 +16,8 @@ from lakeprep.plans.ingest import (
     IngestSpec,
     derive_schema,
     ingest_mapped_job,
+    landed_sample,
     run_staging,
-    sample_file,
     stage_records,
     staged_schema,
 )
@@ -199,12 +199,11 @@ def restage_states_dynamic(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     files = current_data_files(tables.source_files)
     latest = files.orderBy(F.col("delivered_at").desc(), F.col("file_id").desc()).first()
-    others = files.filter(F.col("file_id") != latest["file_id"])
     work = new_work_dir(spark, "restage")
     raw_dir, path = f"{work}/raw", f"{work}/staged"
     manifest = land_raw(files, tables.source_lines, raw_dir)
     records = raw_records(spark, raw_dir, manifest)
-    _, sample_name = sample_file(others)
+    _, sample_name = landed_sample(manifest.filter(F.col("file_id") != latest["file_id"]))
     schema = derive_schema(spark, raw_dir, manifest, sample_name, EMPLOYMENT_2020)
     is_d = F.col("delivery") == latest["file_name"]
     first = stage_records(records.filter(~is_d), schema, EMPLOYMENT_2020)
