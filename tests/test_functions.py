@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import string
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lakeprep.functions.convert import code_prefix, decimal_comma, lenient_int
 from lakeprep.functions.names import (
@@ -85,3 +89,18 @@ def test_column_operators(spark):
     assert drop_columns(df, "d", "absent").columns == ["a", "b.c"]
     with pytest.raises(ValueError):
         rename_columns(df, {"a": "d"})
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=string.printable, max_size=30))
+def test_cleaned_ascii_names_are_safe(name):
+    clean = staged_name(name)
+    assert " " not in clean and "." not in clean
+    assert not clean.startswith("_") and not clean.endswith("_")
+    assert not any("A" <= ch <= "Z" for ch in clean)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.from_regex(r"[a-z0-9]+(_[a-z0-9]+)*", fullmatch=True))
+def test_clean_ascii_names_are_kept(name):
+    assert staged_name(name) == name
