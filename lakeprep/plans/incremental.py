@@ -7,7 +7,9 @@ A :class:`DeliveryStore` keeps the staged table as
   overwrite, so writing a delivery twice leaves one copy;
 * ``_applied/batch=<id>/`` -- the log of applied deliveries (name, file_id,
   arrival time, row count), with ``_applied_uf`` holding rows per state;
-* ``_schema/`` -- the column names and types pinned by the first batch.
+* ``_schema/`` -- the column names and types, pinned from the smallest
+  visible delivery (re-pinned, and the visible deliveries restaged from
+  their landed files, when a smaller one arrives out of order).
 
 A delivery's rows are written before its log entry, and only logged
 deliveries are visible, so applying a delivery is atomic: a batch stopped
@@ -33,7 +35,7 @@ from lakeprep.plans.ingest import (
     staged_schema,
 )
 from lakeprep.plans.presets import EMPLOYMENT_2020
-from lakeprep.sinks.landing import land_raw
+from lakeprep.sinks.landing import land_raw, read_manifest
 from lakeprep.sinks.parquet import write_staged
 from lakeprep.sources.deliveries import Tables, is_data_file
 from lakeprep.sources.delimited import SampledSchema, raw_records, schema_of
@@ -97,14 +99,63 @@ class DeliveryStore:
             types=[r["type"] for r in rows],
         )
 
-    def _save_schema(self, schema: SampledSchema) -> None:
+    def _save_schema(self, schema: SampledSchema, sample_id: int) -> None:
         rows = [
-            (i, h, n, t)
+            (i, h, n, t, sample_id)
             for i, (h, n, t) in enumerate(zip(schema.headers, schema.names, schema.types))
         ]
-        df = self.spark.createDataFrame(rows, "position int, header string, name string, type string")
+        df = self.spark.createDataFrame(
+            rows, "position int, header string, name string, type string, sample_id bigint"
+        )
         df.coalesce(1).write.mode("overwrite").parquet(self.schema_dir)
 
+    def _sample_id(self) -> int | None:
+        df = self._read(self.schema_dir)
+        return None if df is None else df.select("sample_id").first()[0]
+
+    def _stage_batch(self, batch: str, ids: DataFrame, schema: SampledSchema) -> None:
+        """Stage the deliveries ``ids`` (file_id) landed by ``batch`` into their row folders."""
+        raw_dir = f"{self.root}/raw/batch={batch}"
+        manifest = read_manifest(self.spark, raw_dir)
+        keep = manifest.join(maybe_broadcast(ids.select("file_id")), "file_id", "left_semi")
+        keyed = maybe_broadcast(keep.select("delivery", F.col("file_id").alias("delivery_id")))
+        records = raw_records(self.spark, raw_dir, manifest, self.spec.dialect).join(keyed, "delivery")
+        rows = stage_records(records, schema, self.spec, carry=["delivery_id"])
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("delivery_id", *self.spec.partition_by)
+            .parquet(self.rows_dir)
+        )
+        written = self._rows().join(
+            maybe_broadcast(ids.select(F.col("file_id").alias("delivery_id"))), "delivery_id", "left_semi"
+        )
+        per_uf = written.groupBy(F.col("delivery_id").alias("file_id"), "uf").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        per_uf.write.mode("overwrite").parquet(f"{self.log_uf_dir}/batch={batch}")
+
+    def _resample(self) -> None:
+        """Keep the schema pinned to the smallest visible delivery, restaging when it changes.
+
+        Deliveries may arrive in any order, so the delivery the schema comes
+        from can change; the visible deliveries are then staged again from
+        their landed files under the new schema (a rare, whole-store step).
+        """
+        visible = self.applied().join(
+            maybe_broadcast(self.current().select("file_id")), "file_id", "left_semi"
+        )
+        first = visible.orderBy("file_id").first()
+        if first is None or first["file_id"] == self._sample_id():
+            return
+        raw_dir = f"{self.root}/raw/batch={first['batch']}"
+        manifest = read_manifest(self.spark, raw_dir)
+        schema = derive_schema(self.spark, raw_dir, manifest, first["file_name"], self.spec)
+        self._save_schema(schema, first["file_id"])
+        batches = [r["batch"] for r in visible.select("batch").distinct().collect()]
+        for batch in batches:
+            self._stage_batch(batch, visible.filter(F.col("batch") == batch), schema)
+
     # -- applying ----------------------------------------------------------
 
     def pending(self, deliveries: DataFrame) -> DataFrame:
@@ -124,8 +175,9 @@ class DeliveryStore:
         """Apply a batch of listing rows; returns how many deliveries became visible.
 
         Steps: pick pending deliveries; land them; pin the schema on the first
-        batch; stage their rows into per-delivery folders; log per-state and
-        total row counts, the total log last (that makes them visible).
+        batch; stage their rows into per-delivery folders and log per-state
+        counts; log the deliveries last (that makes them visible); re-pin the
+        schema if the smallest visible delivery changed.
         """
         todo = self.pending(deliveries).checkpoint(eager=True)
         if todo.isEmpty():
@@ -134,26 +186,13 @@ class DeliveryStore:
         manifest = land_raw(todo, lines, raw_dir)
         schema = self.schema()
         if schema is None:
-            sample = landed_sample(manifest)[1]
+            sample_id, sample = landed_sample(manifest)
             schema = derive_schema(self.spark, raw_dir, manifest, sample, self.spec)
-            self._save_schema(schema)
-        records = raw_records(self.spark, raw_dir, manifest, self.spec.dialect)
-        ids = maybe_broadcast(manifest.select("delivery", F.col("file_id").alias("delivery_id")))
-        rows = stage_records(records.join(ids, "delivery"), schema, self.spec, carry=["delivery_id"])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_id", *self.spec.partition_by)
-            .parquet(self.rows_dir)
-        )
-        batch_ids = maybe_broadcast(todo.select(F.col("file_id").alias("delivery_id")))
-        written = self._rows().join(batch_ids, "delivery_id", "left_semi")
-        per_uf = written.groupBy(F.col("delivery_id").alias("file_id"), "uf").agg(
-            F.count(F.lit(1)).alias("n")
+            self._save_schema(schema, sample_id)
+        self._stage_batch(batch, todo, schema)
+        totals = self.spark.read.parquet(f"{self.log_uf_dir}/batch={batch}").groupBy("file_id").agg(
+            F.sum("n").alias("n")
         )
-        per_uf_path = f"{self.log_uf_dir}/batch={batch}"
-        per_uf.write.mode("overwrite").parquet(per_uf_path)
-        totals = self.spark.read.parquet(per_uf_path).groupBy("file_id").agg(F.sum("n").alias("n"))
         log = todo.join(totals, "file_id", "left").select(
             "file_name",
             "file_id",
@@ -161,6 +200,7 @@ class DeliveryStore:
             F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         )
         log.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch}")
+        self._resample()
         return todo.count()
 
     # -- reading -----------------------------------------------------------

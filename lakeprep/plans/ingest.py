@@ -160,7 +160,10 @@ def stage_records(
             converted[name] = decimal_comma(name)
     extra = {k: F.lit(v).cast("int") for k, v in spec.constants.items()}
     if spec.state_source is not None:
-        extra[spec.state_column] = code_prefix(spec.state_source)
+        # A header that does not name the code (say, text in another encoding)
+        # leaves the state unknown instead of failing the whole batch.
+        state = code_prefix(spec.state_source) if spec.state_source in schema.names else F.lit(None)
+        extra[spec.state_column] = state.cast("int")
     cols = [converted.get(n, F.col(n)).alias(n) for n in schema.names]
     cols += [F.col(k) for k in keep]
     cols += [c.alias(k) for k, c in extra.items()]

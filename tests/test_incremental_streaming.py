@@ -127,3 +127,25 @@ def test_compaction_equals_one_shot_staging(spark, folder, expected):
     assert out.columns[-3:] == ["file_name", "ano", "uf"]
     cols = [c for c in names if c != "file_name"] + ["ano", "uf"]
     assert_df(out, rows, cols)
+
+
+def test_streams_accept_late_arrivals(spark, folder, expected):
+    """The newest deliveries arrive first and the oldest last; results must not change."""
+    files, per_uf = expected
+    tables_dir = tempfile.mkdtemp(prefix="late-arrivals-", dir="/tmp")
+    shutil.copy(os.path.join(folder, "source_lines.parquet"), tables_dir)
+    listing = pq.read_table(os.path.join(folder, "source_files.parquet")).to_pandas()
+    listing = listing.sort_values("delivered_at", ascending=False).reset_index(drop=True)
+    half = len(listing) // 2
+    roots = {k: tempfile.mkdtemp(prefix=f"{k}-", dir="/tmp") for k in ("ingest", "days", "latest")}
+    for i, part in enumerate((listing.iloc[:half], listing.iloc[half:])):
+        os.makedirs(os.path.join(tables_dir, "arrivals", str(i)))
+        part.to_parquet(os.path.join(tables_dir, "arrivals", str(i), "source_files.parquet"), index=False)
+        ingest = streams.stream_ingest_deliveries(spark, tables_dir, roots["ingest"])
+        days = streams.stream_lines_per_delivery_day(spark, tables_dir, roots["days"])
+        latest = streams.stream_latest_delivery_per_file(spark, tables_dir, roots["latest"])
+    assert_df(ingest, files)
+    batch_days = streams.stream_lines_per_delivery_day(spark, folder)
+    assert_df(days, batch_days.collect(), ["day", "deliveries", "lines"])
+    assert_df(latest, streams.stream_latest_delivery_per_file(spark, folder).collect(),
+              ["file_name", "file_id", "deliveries"])
