@@ -19,7 +19,7 @@ from lakeprep.llm.token_counts import merge_ends
 from lakeprep.llm.worker import kept, vocabulary_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-CACHED_SPANS = 500_000
+CACHED_SPANS = 800_000
 LONGEST_ROW = 256
 NO_PAIR = np.int32(2**31 - 1)
 
@@ -114,9 +114,10 @@ class BytePairs:
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
         self.table = PairTable(self.ranks)
-        self.token = dict(zip(self.ranks.values(), self.ranks.keys()))
+        self.token = {rank: token for token, rank in self.ranks.items()}
         self.byte_id = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.seen: dict[str, bytes] = {}
+        self.plain: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word, as int32 bytes."""
@@ -141,21 +142,27 @@ class BytePairs:
                 found[word] = ids.astype(np.int32).tobytes()
         return found
 
+    def _learn(self, seen: dict[str, bytes], wanted: set[str], before: str) -> None:
+        """Encodes what ``seen`` lacks of ``wanted``, each with ``before`` in front."""
+        if len(seen) + len(wanted) > CACHED_SPANS:
+            seen.clear()
+        new = {s: pieces(before + s) for s in wanted.difference(seen)}
+        words = self.encode_words(list({p for parts in new.values() for p in parts}))
+        for span, parts in new.items():
+            seen[span] = b"".join([words[p] for p in parts])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as int32 bytes."""
         cut = [spans(t) for t in texts]
-        wanted = {first for first, _, _ in cut}
+        plain = {first for first, _, _ in cut}
+        after_space: set[str] = set()
         for _, rest, spaced in cut:
-            wanted.update([" " + s for s in rest] if spaced else rest)
-        if len(self.seen) + len(wanted) > CACHED_SPANS:
-            self.seen = {}
-        new = {s: pieces(s) for s in wanted if s not in self.seen}
-        words = self.encode_words(list({p for parts in new.values() for p in parts}))
-        for span, parts in new.items():
-            self.seen[span] = b"".join([words[p] for p in parts])
-        ids_of = self.seen.__getitem__
+            (after_space if spaced else plain).update(rest)
+        self._learn(self.plain, plain, "")
+        self._learn(self.after_space, after_space, " ")
         return [
-            ids_of(first) + b"".join([ids_of(" " + s) for s in rest] if spaced else map(ids_of, rest))
+            self.plain[first]
+            + b"".join(map((self.after_space if spaced else self.plain).__getitem__, rest))
             for first, rest, spaced in cut
         ]
 
@@ -163,7 +170,7 @@ class BytePairs:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2000
 
 
 def encode_text(text: F.Column, vocabulary: str | None = None) -> F.Column:
@@ -191,9 +198,11 @@ def decode_ids(ids: F.Column, vocabulary: str | None = None) -> F.Column:
     def decode(arrays: pa.Array) -> pa.Array:
         path = vocabulary or vocabulary_path(VOCABULARY)
         coder = kept(("byte pairs", path), lambda: BytePairs(path))
-        return pa.array(
-            [None if a.as_py() is None else coder.decode(a.as_py()) for a in arrays], pa.binary()
-        )
+        offsets, ids = arrays.offsets.to_numpy(), arrays.values.to_numpy()
+        out = [
+            coder.decode(ids[start:end].tolist()) for start, end in zip(offsets[:-1], offsets[1:])
+        ]
+        return pa.array(out, pa.binary(), mask=arrays.is_null().to_numpy(zero_copy_only=False))
 
     return decode(ids)
 
