@@ -25,7 +25,7 @@ MOST_REPEATED_PERCENT = 20
 # A limit lies this many interquartile ranges beyond the upper (or lower)
 # quartile of its group, and never closer to the quartile than the margin.
 FENCE_RANGES = 4.0
-MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.1, "word_length": 3.0}
+MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.2, "word_length": 3.0}
 # A group with fewer documents than this is judged by its language's limits.
 LEAST_GROUP = 100
 SKETCH_K = 400
@@ -138,7 +138,6 @@ def _shares() -> dict[str, Column]:
     return {
         "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
         "dup_line_share": F.col("n_dup_lines") / words,
-        "repeat_share": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     }
 
