@@ -231,5 +231,7 @@ def keep_identified_documents(docs: DataFrame) -> DataFrame:
 
     Texts without a letter go.  A missing ``lang`` becomes the predicted one.
     """
-    found = identify(docs, LanguageModel.fit(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    own = docs.select(F.struct("*").alias("_row"), "text")
+    found = identify(own, LanguageModel.fit(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    lang = F.coalesce("_row.lang", "lang_pred")
+    return found.select(F.col("_row").withField("lang", lang).alias("_row")).select("_row.*")

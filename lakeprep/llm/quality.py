@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.workspace import work_root
+from lakeprep.workspace import new_work_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -190,23 +190,26 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Counts and verdict for every document.
+def _stored(measured: DataFrame) -> DataFrame:
+    """``measured`` as a table, since both the limits and the verdicts read it.
 
-    The counts are a few numbers per document; they are checkpointed, as both
-    the limits and the verdicts read them.
+    It also keeps Spark from working out the measures again for every filter
+    on them.
     """
+    folder = new_work_dir(measured.sparkSession, "measures")
+    measured.write.parquet(folder)
+    return measured.sparkSession.read.parquet(folder)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and verdict for every document."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    work_root(spark)  # makes sure that there is a checkpoint folder
-    measured = measure(docs.select("doc_id", "text", "lang", "source")).drop("text").checkpoint()
+    measured = _stored(measure(docs.select("doc_id", "text", "lang", "source")).drop("text"))
     return judge(measured, adaptive_limits(measured)).drop("lang", "source")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns.
-
-    The texts are read twice instead of being shuffled to meet their verdicts.
-    """
-    measured = measure(docs)
-    limits = adaptive_limits(measure(docs.select("text", "lang", "source")))
-    return judge(measured, limits).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that pass, unchanged."""
+    own = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
+    measured = _stored(measure(own).drop("text"))
+    return judge(measured, adaptive_limits(measured)).where("kept").select("_row.*")

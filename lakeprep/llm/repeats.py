@@ -27,7 +27,7 @@ WINDOW_WORDS = 20
 COVER, PERIOD = (0, 1, 3, 9), 13
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 
-KEY = ["doc_id", "copy"]
+KEY = ["doc_id", "_copy"]
 
 
 def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +52,7 @@ def _hash_rows(docs: DataFrame, make, name: str) -> DataFrame:
             values = np.concatenate([*found, np.zeros(0, np.uint64)])
             yield pa.RecordBatch.from_arrays([*keys, _signed(values)], [*KEY, name])
 
-    return docs.mapInArrow(expand, f"doc_id long, copy long, {name} long")
+    return docs.mapInArrow(expand, f"doc_id long, _copy long, {name} long")
 
 
 def _anchor_set(row: tuple) -> np.ndarray:
@@ -112,7 +112,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``text`` loses these words; ``n_words`` and ``n_removed`` are added (and
     replaced if there).  A null text stays null, with no words.
     """
-    keyed = docs.withColumn("copy", F.xxhash64("text"))
+    keyed = docs.withColumn("_copy", F.xxhash64("text"))
     texts = keyed.select(*KEY, "text")
     anchor_rows = _hash_rows(texts, _anchor_set, "anchor")
     shared = (
@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def _same_key(a: DataFrame, b: DataFrame) -> F.Column:
-    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["copy"] == b["copy"])
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["_copy"] == b["_copy"])
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
@@ -167,8 +167,13 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_first_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``; emptied documents go."""
-    cut = remove_repeats(docs).where((F.col("n_removed") == 0) | (F.btrim("text") != ""))
+    """``docs`` with repeated passages cut out of ``text``; emptied documents go.
+
+    ``n_chars`` follows the text where there is such a column.
+    """
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("_row")))
+    left = cut.where((F.col("n_removed") == 0) | (F.btrim("text") != ""))
+    row = F.col("_row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.select(*docs.columns)
+        row = row.withField("n_chars", F.char_length("text").cast("long"))
+    return left.select(row.alias("_row")).select("_row.*")
