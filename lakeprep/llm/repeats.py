@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm import quality
+from lakeprep.llm.runs import in_runs
 from lakeprep.llm.word_windows import window_hashes, word_hashes, words_of
 
 WINDOW_WORDS = 20
@@ -52,7 +53,8 @@ def _hash_rows(docs: DataFrame, make, name: str) -> DataFrame:
             values = np.concatenate([*found, np.zeros(0, np.uint64)])
             yield pa.RecordBatch.from_arrays([*keys, _signed(values)], [*KEY, name])
 
-    return docs.mapInArrow(expand, f"doc_id long, _copy long, {name} long")
+    numbered = docs.where("doc_id IS NOT NULL")
+    return numbered.mapInArrow(expand, f"doc_id long, _copy long, {name} long")
 
 
 def _anchor_set(row: tuple) -> np.ndarray:
@@ -73,12 +75,6 @@ def _windows_at_anchors(row: tuple) -> np.ndarray:
     return np.unique(windows[near[: len(windows)]])
 
 
-def _in_several(rows: DataFrame, name: str) -> DataFrame:
-    """Hashes that several rows have, and the smallest ``doc_id`` among these."""
-    counted = rows.groupBy(name).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-    return counted.where("n > 1").select(name, "first")
-
-
 def _without(text: str, seen: np.ndarray) -> tuple[str, int, int]:
     """The text without repeated passages, its number of words and how many went.
 
@@ -113,21 +109,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     replaced if there).  A null text stays null, with no words.
     """
     keyed = docs.withColumn("_copy", F.xxhash64("text"))
-    texts = keyed.select(*KEY, "text")
-    anchor_rows = _hash_rows(texts, _anchor_set, "anchor")
     shared = (
-        anchor_rows.join(_in_several(anchor_rows, "anchor").select("anchor"), "anchor")
+        in_runs(_hash_rows(keyed.select(*KEY, "text"), _anchor_set, "anchor"), "anchor", "doc_id")
         .groupBy(*KEY)
         .agg(F.collect_set("anchor").alias("anchors"))
     )
-    window_rows = _hash_rows(
-        texts.join(shared, _same_key(texts, shared)).select(texts["*"], "anchors"),
-        _windows_at_anchors,
-        "window",
-    )
+    near = keyed.join(shared, _same_key(keyed, shared))
+    near = near.select(*[keyed[c] for c in (*KEY, "text")], "anchors")
     seen = (
-        window_rows.join(_in_several(window_rows, "window"), "window")
-        .where(F.col("doc_id") > F.col("first"))
+        in_runs(_hash_rows(near, _windows_at_anchors, "window"), "window", "doc_id")
+        .where("doc_id > first")
         .groupBy(*KEY)
         .agg(F.collect_set("window").alias("seen"))
     )
