@@ -1,26 +1,28 @@
 """Incremental staging: apply deliveries one batch at a time, resumably.
 
-A :class:`DeliveryStore` keeps the staged table as
-
-* ``rows/delivery_id=<file_id>/ano=<y>/uf=<s>/`` -- the staged rows of each
-  applied delivery in their own folder, written with dynamic partition
-  overwrite, so writing a delivery twice leaves one copy;
-* ``_applied/batch=<id>/`` -- the log of applied deliveries (name, file_id,
-  arrival time, row count), with ``_applied_uf`` holding rows per state;
-* ``_schema/`` -- the column names and types, pinned from the smallest
-  visible delivery (re-pinned, and the visible deliveries restaged from
-  their landed files, when a smaller one arrives out of order).
-
-A delivery's rows are written before its log entry, and only logged
-deliveries are visible, so applying a delivery is atomic: a batch stopped
-half-way leaves invisible rows that the rerun overwrites.  The visible table
-holds, per file name, the rows of its newest logged delivery (latest
-``delivered_at``, then larger ``file_id``); older deliveries of the name are
-hidden, and a delivery older than the visible one is never applied.
+A :class:`DeliveryStore` only ever adds folders:
+
+* ``raw/<attempt>/`` -- the files that one attempt landed;
+* ``rows/run=<run>/delivery_id=<file_id>/ano=<y>/uf=<s>/`` -- staged rows;
+* ``_schema/<name>/`` -- column names and types, from the smallest visible delivery;
+* ``_log/entry=<n>/`` -- which deliveries count, with their row counts, and the
+  folders that hold their files, rows and schema.
+
+A log entry is written last and never changed, so an attempt that stops
+half-way leaves folders that nothing refers to, and the next one starts afresh.
+When a smaller delivery arrives late and the schema changes, the visible
+deliveries are staged again into new folders, and one log entry of the next
+*generation* switches to all of them at once.
+
+The visible table holds, per file name, the rows of its newest logged delivery
+(latest ``delivered_at``, then larger ``file_id``).  A store has one writer at
+a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +44,14 @@ from lakeprep.sources.delimited import SampledSchema, raw_records, schema_of
 from lakeprep.sources.staged import read_staged
 from lakeprep.workspace import new_work_dir
 
-_LOG_SCHEMA = "file_name string, file_id bigint, delivered_at timestamp, n bigint"
+_LOG_SCHEMA = (
+    "file_name string, file_id bigint, delivered_at timestamp, n bigint, "
+    "states array<struct<uf: int, n: bigint>>, raw string, run string, "
+    "schema string, generation int"
+)
+
+# A batch of at most this many deliveries is also a filter on the scan of lines.
+SCAN_FILTER_IDS = 5_000
 
 
 def _newer(at: str, fid: str, cur_at: str, cur_id: str):
@@ -57,104 +66,104 @@ class DeliveryStore:
         self.root = root.rstrip("/")
         self.spec = spec
         self.rows_dir = f"{self.root}/rows"
-        self.log_dir = f"{self.root}/_applied"
-        self.log_uf_dir = f"{self.root}/_applied_uf"
-        self.schema_dir = f"{self.root}/_schema"
+        self.log_dir = f"{self.root}/_log"
 
     # -- state -------------------------------------------------------------
 
-    def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
+    def log(self) -> DataFrame:
+        """Every logged delivery, once for each generation that it is in."""
         try:
-            reader = self.spark.read
-            return reader.parquet(path) if schema is None else reader.schema(schema).parquet(path)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_dir)
         except AnalysisException:
-            return None
-
-    def applied(self) -> DataFrame:
-        """Every logged delivery: file_name, file_id, delivered_at, n (and batch)."""
-        log = self._read(self.log_dir)
-        if log is None:
-            return self.spark.createDataFrame([], _LOG_SCHEMA + ", batch string")
-        return log
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def current(self) -> DataFrame:
-        """The visible delivery of every file name."""
-        w = F.max(F.struct("delivered_at", "file_id", "n")).alias("w")
-        return self.applied().groupBy("file_name").agg(w, F.count(F.lit(1)).alias("applied")).select(
-            "file_name",
-            F.col("w.file_id").alias("file_id"),
-            F.col("w.delivered_at").alias("delivered_at"),
-            F.col("w.n").alias("n"),
-            "applied",
-        )
-
-    def schema(self) -> SampledSchema | None:
-        df = self._read(self.schema_dir)
-        if df is None:
-            return None
-        rows = df.orderBy("position").collect()
+        """The visible delivery of every file name; ``applied`` counts the name's deliveries."""
+        log = self.log()
+        counts = log.groupBy("file_name").agg(F.count_distinct("file_id").alias("applied"))
+        last = log.agg(F.max("generation")).first()[0]
+        columns = [c for c in log.columns if c not in ("file_name", "delivered_at", "file_id")]
+        newest = F.max_by(F.struct(*columns), F.struct("delivered_at", "file_id")).alias("w")
+        key = F.max(F.struct("delivered_at", "file_id")).alias("k")
+        found = log.where(F.col("generation") == F.lit(last)).groupBy("file_name").agg(key, newest)
+        return found.select("file_name", "k.*", "w.*").join(counts, "file_name")
+
+    def _schema_name(self) -> str | None:
+        last = self.log().orderBy(F.desc("generation")).first()
+        return None if last is None else last["schema"]
+
+    def schema(self, name: str | None = None) -> SampledSchema:
+        rows = self._schema_rows(name or self._schema_name())
         return SampledSchema(
             headers=[r["header"] for r in rows],
             names=[r["name"] for r in rows],
             types=[r["type"] for r in rows],
         )
 
-    def _save_schema(self, schema: SampledSchema, sample_id: int) -> None:
+    def _schema_rows(self, name: str) -> list:
+        return self.spark.read.parquet(f"{self.root}/_schema/{name}").orderBy("position").collect()
+
+    def _new_schema(self, raw: str, file_name: str, sample_id: int) -> str:
+        """Derives and saves the schema of a landed delivery; returns its name."""
+        raw_dir = f"{self.root}/raw/{raw}"
+        manifest = read_manifest(self.spark, raw_dir)
+        schema = derive_schema(self.spark, raw_dir, manifest, file_name, self.spec)
         rows = [
             (i, h, n, t, sample_id)
             for i, (h, n, t) in enumerate(zip(schema.headers, schema.names, schema.types))
         ]
+        name = uuid.uuid4().hex
         df = self.spark.createDataFrame(
             rows, "position int, header string, name string, type string, sample_id bigint"
         )
-        df.coalesce(1).write.mode("overwrite").parquet(self.schema_dir)
-
-    def _sample_id(self) -> int | None:
-        df = self._read(self.schema_dir)
-        return None if df is None else df.select("sample_id").first()[0]
+        df.coalesce(1).write.parquet(f"{self.root}/_schema/{name}")
+        return name
 
-    def _stage_batch(self, batch: str, ids: DataFrame, schema: SampledSchema) -> None:
-        """Stage the deliveries ``ids`` (file_id) landed by ``batch`` into their row folders."""
-        raw_dir = f"{self.root}/raw/batch={batch}"
+    def _stage(self, deliveries: DataFrame, raw: str, schema: str, generation: int) -> DataFrame:
+        """Stages ``deliveries`` from their landed files; returns their log rows, not yet written."""
+        run, raw_dir = uuid.uuid4().hex, f"{self.root}/raw/{raw}"
+        own = deliveries.select("file_name", "file_id", "delivered_at")
         manifest = read_manifest(self.spark, raw_dir)
-        keep = manifest.join(maybe_broadcast(ids.select("file_id")), "file_id", "left_semi")
+        keep = manifest.join(maybe_broadcast(own.select("file_id")), "file_id", "left_semi")
         keyed = maybe_broadcast(keep.select("delivery", F.col("file_id").alias("delivery_id")))
         records = raw_records(self.spark, raw_dir, manifest, self.spec.dialect).join(keyed, "delivery")
-        rows = stage_records(records, schema, self.spec, carry=["delivery_id"])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_id", *self.spec.partition_by)
-            .parquet(self.rows_dir)
+        rows = stage_records(records, self.schema(schema), self.spec, carry=["delivery_id"])
+        folders = ["delivery_id", *self.spec.partition_by]
+        path = f"{self.rows_dir}/run={run}"
+        rows.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+        written = self._rows(schema).where(F.col("run") == run)
+        per_state = written.groupBy("delivery_id", "uf").agg(F.count(F.lit(1)).alias("n"))
+        counts = per_state.groupBy(F.col("delivery_id").alias("file_id")).agg(
+            F.sum("n").alias("n"), F.collect_list(F.struct("uf", "n")).alias("states")
         )
-        written = self._rows().join(
-            maybe_broadcast(ids.select(F.col("file_id").alias("delivery_id"))), "delivery_id", "left_semi"
-        )
-        per_uf = written.groupBy(F.col("delivery_id").alias("file_id"), "uf").agg(
-            F.count(F.lit(1)).alias("n")
+        return own.join(counts, "file_id", "left").select(
+            "file_name",
+            "file_id",
+            "delivered_at",
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+            "states",
+            F.lit(raw).alias("raw"),
+            F.lit(run).alias("run"),
+            F.lit(schema).alias("schema"),
+            F.lit(generation).alias("generation"),
         )
-        per_uf.write.mode("overwrite").parquet(f"{self.log_uf_dir}/batch={batch}")
 
-    def _resample(self) -> None:
-        """Keep the schema pinned to the smallest visible delivery, restaging when it changes.
+    def _commit(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.parquet(f"{self.log_dir}/entry={uuid.uuid4().hex}")
 
-        Deliveries may arrive in any order, so the delivery the schema comes
-        from can change; the visible deliveries are then staged again from
-        their landed files under the new schema (a rare, whole-store step).
-        """
-        visible = self.applied().join(
-            maybe_broadcast(self.current().select("file_id")), "file_id", "left_semi"
-        )
+    def _follow_sample(self) -> None:
+        """Switches to the schema of the smallest visible delivery if it isn't in use yet."""
+        visible = self.current().checkpoint()
         first = visible.orderBy("file_id").first()
-        if first is None or first["file_id"] == self._sample_id():
+        if first is None or first["file_id"] == self._schema_rows(first["schema"])[0]["sample_id"]:
             return
-        raw_dir = f"{self.root}/raw/batch={first['batch']}"
-        manifest = read_manifest(self.spark, raw_dir)
-        schema = derive_schema(self.spark, raw_dir, manifest, first["file_name"], self.spec)
-        self._save_schema(schema, first["file_id"])
-        batches = [r["batch"] for r in visible.select("batch").distinct().collect()]
-        for batch in batches:
-            self._stage_batch(batch, visible.filter(F.col("batch") == batch), schema)
+        schema = self._new_schema(first["raw"], first["file_name"], first["file_id"])
+        staged = None
+        for landed in visible.select("raw").distinct().collect():
+            own = visible.where(F.col("raw") == landed["raw"])
+            part = self._stage(own, landed["raw"], schema, first["generation"] + 1)
+            staged = part if staged is None else staged.union(part)
+        self._commit(staged)
 
     # -- applying ----------------------------------------------------------
 
@@ -171,46 +180,39 @@ class DeliveryStore:
             "file_id", "file_name", "delivered_at"
         )
 
-    def apply(self, deliveries: DataFrame, lines: DataFrame, batch: str) -> int:
+    def apply(self, deliveries: DataFrame, lines: DataFrame) -> int:
         """Apply a batch of listing rows; returns how many deliveries became visible.
 
-        Steps: pick pending deliveries; land them; pin the schema on the first
-        batch; stage their rows into per-delivery folders and log per-state
-        counts; log the deliveries last (that makes them visible); re-pin the
-        schema if the smallest visible delivery changed.
+        Lands and stages what is pending and logs it last.  Then, also when
+        nothing was pending, makes sure that the schema is the right one, which
+        completes a switch that an earlier run did not finish.
         """
         todo = self.pending(deliveries).checkpoint(eager=True)
-        if todo.isEmpty():
-            return 0
-        raw_dir = f"{self.root}/raw/batch={batch}"
-        manifest = land_raw(todo, lines, raw_dir)
-        schema = self.schema()
-        if schema is None:
-            sample_id, sample = landed_sample(manifest)
-            schema = derive_schema(self.spark, raw_dir, manifest, sample, self.spec)
-            self._save_schema(schema, sample_id)
-        self._stage_batch(batch, todo, schema)
-        totals = self.spark.read.parquet(f"{self.log_uf_dir}/batch={batch}").groupBy("file_id").agg(
-            F.sum("n").alias("n")
-        )
-        log = todo.join(totals, "file_id", "left").select(
-            "file_name",
-            "file_id",
-            "delivered_at",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        )
-        log.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch}")
-        self._resample()
-        return todo.count()
+        n = todo.count()
+        if n:
+            if n <= SCAN_FILTER_IDS:
+                ids = [r["file_id"] for r in todo.select("file_id").collect()]
+                lines = lines.where(F.col("file_id").isin(ids))
+            raw = uuid.uuid4().hex
+            manifest = land_raw(todo, lines, f"{self.root}/raw/{raw}")
+            schema = self._schema_name()
+            if schema is None:
+                sample_id, sample = landed_sample(manifest)
+                schema = self._new_schema(raw, sample, sample_id)
+            generation = self.log().agg(F.max("generation")).first()[0] or 0
+            self._commit(self._stage(todo, raw, schema, generation))
+        self._follow_sample()
+        return n
 
     # -- reading -----------------------------------------------------------
 
-    def _rows(self) -> DataFrame:
-        schema = self.schema()
+    def _rows(self, name: str | None = None) -> DataFrame:
+        schema = self.schema(name)
         names, types = list(schema.names), list(schema.types)
         data = schema_of(names, types)
         fields = list(data.fields) + [
             T.StructField("file_name", T.StringType(), True),
+            T.StructField("run", T.StringType(), True),
             T.StructField("delivery_id", T.LongType(), True),
         ] + [T.StructField(k, T.IntegerType(), True) for k in self.spec.partition_by]
         typed = T.StructType(fields)
@@ -223,19 +225,14 @@ class DeliveryStore:
 
     def table(self) -> DataFrame:
         """The visible staged rows (same columns as the normalized staging)."""
-        visible = maybe_broadcast(self.current().select(F.col("file_id").alias("delivery_id")))
-        rows = self._rows().join(visible, "delivery_id", "left_semi")
-        return rows.drop("delivery_id")
+        visible = self.current().select("run", F.col("file_id").alias("delivery_id"))
+        rows = self._rows().join(maybe_broadcast(visible), ["run", "delivery_id"], "left_semi")
+        return rows.drop("run", "delivery_id")
 
     def per_state(self) -> DataFrame:
-        """Visible rows per state, from the logged per-state counts."""
-        per_uf = self._read(self.log_uf_dir)
-        if per_uf is None:
-            return self.spark.createDataFrame([], "uf int, n bigint")
-        visible = maybe_broadcast(self.current().select("file_id"))
-        return per_uf.join(visible, "file_id", "left_semi").groupBy("uf").agg(
-            F.sum("n").cast("bigint").alias("n")
-        )
+        """Visible rows per state, from the logged counts."""
+        states = self.current().select(F.explode("states").alias("s")).select("s.*")
+        return states.groupBy("uf").agg(F.sum("n").cast("bigint").alias("n"))
 
     def per_file(self) -> DataFrame:
         """Visible delivery and row count per file name."""
@@ -279,7 +276,7 @@ def ingest_incremental(
     key = F.date_trunc(unit, "delivered_at")
     for start in arrival_batches(listing, unit):
         batch = listing.filter(key == F.lit(start))
-        store.apply(batch, tables.source_lines, start.strftime("%Y%m%dT%H%M%S"))
+        store.apply(batch, tables.source_lines)
     return store
 
 
@@ -302,7 +299,7 @@ def redelivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = d.withColumn("_r", F.row_number().over(order) - 1).checkpoint(eager=True)
     rounds = ranked.agg(F.max("_r")).first()[0] or 0
     for r in range(rounds + 1):
-        store.apply(ranked.filter(F.col("_r") == r).drop("_r"), tables.source_lines, f"r{r:04d}")
+        store.apply(ranked.filter(F.col("_r") == r).drop("_r"), tables.source_lines)
     return store.per_file().select(
         "file_name", "file_id", "n", (F.col("applied") - 1).cast("int").alias("replaced")
     )

@@ -7,6 +7,8 @@ returns a small report built from what it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,13 +163,17 @@ def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _run_table(name: str) -> str:
+    """A table name of this run's own, so that a later run can't change what it answers."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def register_staged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the staged folder by name and count rows per state through the name."""
     run = staged_run(spark, tables_dir)
-    register_table(spark, run.staged_dir, DATABASE, "staged_links")
-    return spark.sql(
-        f"SELECT uf, count(*) AS n FROM {DATABASE}.staged_links GROUP BY uf"
-    )
+    table = _run_table("staged_links")
+    register_table(spark, run.staged_dir, DATABASE, table)
+    return spark.sql(f"SELECT uf, count(*) AS n FROM {DATABASE}.{table} GROUP BY uf")
 
 
 def deliver_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,9 +184,10 @@ def deliver_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "deliver")
     run = run_staging(spark, Tables(spark, tables_dir), work, EMPLOYMENT_2020)
-    register_table(spark, run.staged_dir, DATABASE, "employment_links")
+    table = _run_table("employment_links")
+    register_table(spark, run.staged_dir, DATABASE, table)
     return spark.sql(
-        f"SELECT ano, uf, cnae_2_0_classe, count(*) AS n FROM {DATABASE}.employment_links "
+        f"SELECT ano, uf, cnae_2_0_classe, count(*) AS n FROM {DATABASE}.{table} "
         "GROUP BY ano, uf, cnae_2_0_classe"
     )
 
@@ -240,7 +247,7 @@ def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     drift = (
         prof.withColumn("file_type", fitted_type())
         .join(F.broadcast(pinned), "position")
-        .filter(F.col("file_type") != F.col("pinned_type"))
+        .filter((F.col("file_type") != F.col("pinned_type")) & (F.col("present") > 0))
     )
     ids = manifest.select("delivery", "file_id")
     return drift.join(maybe_broadcast(ids), "delivery").select(

@@ -46,20 +46,19 @@ LISTING_SCHEMA = (
 
 
 def listing_stream(
-    spark: SparkSession, folder: str, pattern: str = "source_files.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, name: str = "source_files.parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    """Listing files named ``pattern`` anywhere under ``folder``, as a stream of rows.
+    """The listings called ``name`` in ``folder`` or up to two levels below, as a stream of rows.
 
-    New listing files dropped into the folder (or its subfolders) are picked
-    up by the next run; files already processed are remembered in the
+    A listing is a file or a folder of part files.  New ones are picked up by
+    the next run; files already processed are remembered in the
     checkpoint.
     """
     return (
         spark.readStream.schema(LISTING_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{{{name},*/{name},*/*/{name}}}")
         .select(*LISTING_COLUMNS)
     )
 
@@ -217,7 +216,7 @@ def stream_lines_per_delivery_day(
 
 def _apply_to_store(store: DeliveryStore, lines: DataFrame, counts_dir: str | None = None):
     def apply(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, lines, f"e{epoch:06d}")
+        store.apply(batch, lines)
         if counts_dir is not None:
             store.per_state().write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch:06d}")
 

@@ -9,8 +9,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from lakeprep.plans import audits, incremental
+from lakeprep.plans import audits, incremental, ingest
 from lakeprep.plans.incremental import DeliveryStore, arrival_batches
 from lakeprep.sources.deliveries import Tables
 from lakeprep.streaming import deliveries as streams
@@ -39,16 +40,15 @@ def test_incremental_resume_after_stop(spark, folder, expected):
     tables = Tables(spark, folder)
     listing = tables.source_files
     starts = arrival_batches(listing)
-    from pyspark.sql import functions as F
 
     key = F.date_trunc("month", "delivered_at")
     first = DeliveryStore(spark, root)
     for s in starts[: len(starts) // 2]:
-        first.apply(listing.filter(key == F.lit(s)), tables.source_lines, s.strftime("%Y%m%dT%H%M%S"))
+        first.apply(listing.filter(key == F.lit(s)), tables.source_lines)
     store = incremental.ingest_incremental(spark, folder, root=root)
     assert_df(store.per_file().select("file_name", "file_id", "n"), files)
     for s in starts:
-        assert store.apply(listing.filter(key == F.lit(s)), tables.source_lines, "again") == 0
+        assert store.apply(listing.filter(key == F.lit(s)), tables.source_lines) == 0
     assert store.table().count() == sum(f["n"] for f in files)
 
 
@@ -149,3 +149,39 @@ def test_streams_accept_late_arrivals(spark, folder, expected):
     assert_df(days, batch_days.collect(), ["day", "deliveries", "lines"])
     assert_df(latest, streams.stream_latest_delivery_per_file(spark, folder).collect(),
               ["file_name", "file_id", "deliveries"])
+
+
+def _same_table(store, spark, folder):
+    whole = ingest.ingest_normalized(spark, folder)
+    names = [c for c in whole.columns if c != "file_name"]
+    seen, want = store.table().select(names), whole.select(names)
+    assert seen.exceptAll(want).isEmpty() and want.exceptAll(seen).isEmpty()
+    per_state = {r["uf"]: r["n"] for r in store.per_state().collect()}
+    assert per_state == {r["uf"]: r["count"] for r in whole.groupBy("uf").count().collect()}
+
+
+def test_store_equals_one_shot_staging_in_any_order(spark, folder, tmp_path, monkeypatch):
+    """Newest deliveries first, one month split over two runs, and a stop before each log entry."""
+    tables = Tables(spark, folder)
+    listing = tables.source_files.dropDuplicates(["file_id"])
+    ids = [r["file_id"] for r in listing.orderBy(F.desc("delivered_at"), "file_id").collect()]
+    store = incremental.DeliveryStore(spark, str(tmp_path / "store"))
+    half = len(ids) // 2
+    for part in (ids[:half], ids[half:]):
+        batch = listing.where(F.col("file_id").isin(part))
+        with monkeypatch.context() as m:
+            m.setattr(store, "_commit", lambda rows: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                store.apply(batch, tables.source_lines)
+        with monkeypatch.context() as m:
+            m.setattr(store, "_follow_sample", lambda: None)  # stopped before the schema switch
+            store.apply(batch, tables.source_lines)
+        assert store.apply(batch, tables.source_lines) == 0
+    _same_table(store, spark, folder)
+
+
+def test_listing_may_be_a_folder_of_part_files(spark, folder, tmp_path):
+    listing = spark.read.parquet(os.path.join(folder, "source_files.parquet"))
+    listing.repartition(3).write.parquet(str(tmp_path / "source_files.parquet"))
+    rows = streams.stream_dedupe_listing(spark, str(tmp_path))
+    assert rows.count() == listing.select("file_id").distinct().count() > 0
