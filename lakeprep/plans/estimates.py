@@ -7,7 +7,7 @@ and a shuffle of small summaries, whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.operators.explore import count_by
@@ -43,11 +43,16 @@ def approx_pay_quantiles_by_state(
 def stratified_sample(staged_df: DataFrame, fraction: float, seed: int, strata: str = "uf") -> DataFrame:
     """Keep each row independently with probability ``fraction`` in every stratum.
 
-    Equal fractions make the per-stratum Bernoulli draw one seeded filter;
-    the draw depends only on the input's partitioning, so a rerun over the
-    same files gives the same sample.
+    Equal fractions make the per-stratum draw one filter.  It compares a hash
+    of the row's values and the seed, so it doesn't depend on how the rows are
+    partitioned; equal rows are numbered and drawn one by one.  The file's
+    location is no part of the hash.
     """
-    return staged_df.filter(F.rand(seed) < fraction)
+    values = F.xxhash64(*[c for c in staged_df.columns if c != "file_name"])
+    number = F.row_number().over(Window.partitionBy("_values").orderBy("_values"))
+    draw = F.pmod(F.xxhash64("_values", "_number", F.lit(seed)), F.lit(2**31)) / 2**31
+    numbered = staged_df.withColumn("_values", values).withColumn("_number", number)
+    return numbered.where(draw < fraction).drop("_values", "_number")
 
 
 def stratified_sample_by_state(

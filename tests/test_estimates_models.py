@@ -184,3 +184,13 @@ def test_similarity_block_path_equals_broadcast_path(case):
     cols = ["municipio", "rank", "neighbour", "similarity"]
     assert_df(spark.createDataFrame(blocked, "municipio int, rank int, neighbour int, similarity double"),
               [r.asDict() for r in broadcast], cols)
+
+
+def test_stratified_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(4000).selectExpr("cast(id % 3 as int) AS uf", "id % 1500 AS v")
+    few, many = (
+        estimates.stratified_sample(rows.repartition(n), 0.1, seed=5).groupBy("uf", "v").count()
+        for n in (2, 9)
+    )
+    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
+    assert 250 < few.agg({"count": "sum"}).first()[0] < 550
