@@ -193,7 +193,8 @@ class PackingPlan:
                         del open_[room], rooms[at]
                 each = max(1, min(room // length, todo // n))
                 filled = min(n, todo // each)
-                put(room - each * length, filled, held | {length: each})
+                together = held | {length: held.get(length, 0) + each}
+                put(room - each * length, filled, together)
                 if n > filled and held:
                     put(room, n - filled, held)
                 todo -= filled * each

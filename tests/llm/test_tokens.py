@@ -75,8 +75,9 @@ def test_plan_places_everything_close_to_the_bound(shape):
         for length, each in held.items():
             placed[length] = placed.get(length, 0) + n * each
     assert placed == dict(zip(lengths.tolist(), times.tolist()))
-    bound = int((lengths * times).sum()) / 4096
-    assert sum(n for n, _ in plan.groups) <= 1.02 * bound + 1
+    alone = lengths + lengths[0] > 4096  # no other length fits beside these
+    bound = int(times[alone].sum()) + int((lengths * times)[~alone].sum()) / 4096
+    assert sum(n for n, _ in plan.groups) <= 1.01 * bound + 1
 
 
 def test_empty_tables(no_documents):
