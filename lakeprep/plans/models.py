@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import maybe_broadcast
@@ -322,50 +322,72 @@ def pay_band_classifier(
 IMPUTED_PAY = ("vl_remun_dezembro_nom", "vl_remun_media_nom")
 
 
-def impute_pay(staged_df: DataFrame, columns: tuple[str, ...] = IMPUTED_PAY) -> DataFrame:
-    """Fill NULL pay with the median of similar links.
+SIMILAR_LINKS = ["cbo_ocupacao_2002", "uf"]
 
-    Similar links share occupation and state; a group with no observed value
-    falls back to the occupation, then to all links.  Medians are
-    approximate (quantile sketches), computed per group with partial
-    aggregation and joined back behind a size check.  Adds a boolean
-    ``<column>_imputed`` per column.
-    """
 
-    def medians(keys: list[str], suffix: str) -> DataFrame:
-        aggs = [F.percentile_approx(c, 0.5, 1000).alias(f"{c}_{suffix}") for c in columns]
-        return staged_df.groupBy(*keys).agg(*aggs)
+def usual_pay(staged_df: DataFrame, columns: tuple[str, ...] = IMPUTED_PAY) -> DataFrame:
+    """Pay of similar links: one row per occupation and state.
 
-    overall = staged_df.agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in columns]).first()
-    out = staged_df.join(maybe_broadcast(medians(["cbo_ocupacao_2002", "uf"], "pair")), ["cbo_ocupacao_2002", "uf"], "left")
-    out = out.join(maybe_broadcast(medians(["cbo_ocupacao_2002"], "occ")), ["cbo_ocupacao_2002"], "left")
-    filled = {
-        c: F.coalesce(F.col(c), F.col(f"{c}_pair"), F.col(f"{c}_occ"), F.lit(overall[c]).cast("double"))
+    Per column ``<c>_sum`` of known pay, ``<c>_missing`` links without it, and
+    ``<c>_usual``, the mean of the known.  A group without known pay takes the
+    occupation's mean, else that of all links.  Means keep payroll totals
+    unbiased, which medians of skewed pay would not.
+    """
+    sums = [F.sum(c).alias(f"{c}_sum") for c in columns]
+    known = [F.count(c).alias(f"{c}_known") for c in columns]
+    missing = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}_missing") for c in columns]
+    cells = staged_df.groupBy(*SIMILAR_LINKS).agg(*sums, *known, *missing)
+    totals = cells.agg(*[(F.sum(f"{c}_sum") / F.sum(f"{c}_known")).alias(c) for c in columns]).first()
+    occupation = Window.partitionBy(SIMILAR_LINKS[0])
+    usual = {
+        f"{c}_usual": F.coalesce(
+            F.try_divide(f"{c}_sum", f"{c}_known"),
+            F.try_divide(F.sum(f"{c}_sum").over(occupation), F.sum(f"{c}_known").over(occupation)),
+            F.lit(totals[c]).cast("double"),
+        )
         for c in columns
     }
-    flags = [(F.col(c).isNull() & filled[c].isNotNull()).alias(f"{c}_imputed") for c in columns]
-    return out.select(
-        *[filled[c].alias(c) if c in columns else F.col(c) for c in staged_df.columns], *flags
+    return cells.withColumns(usual)
+
+
+def impute_pay(staged_df: DataFrame, columns: tuple[str, ...] = IMPUTED_PAY) -> DataFrame:
+    """Fill NULL pay with the mean of similar links (see :func:`usual_pay`).
+
+    Adds a boolean ``<column>_imputed`` per column.
+    """
+    usual = usual_pay(staged_df, columns).select(
+        *[F.col(k).alias(f"_{k}") for k in SIMILAR_LINKS], *[f"{c}_usual" for c in columns]
     )
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SIMILAR_LINKS]
+    out = staged_df.join(maybe_broadcast(usual), same, "left")
+    filled = {c: F.coalesce(c, f"{c}_usual").alias(c) for c in columns}
+    flags = [
+        (F.col(c).isNull() & F.col(f"{c}_usual").isNotNull()).alias(f"{c}_imputed") for c in columns
+    ]
+    return out.select(*[filled.get(c, F.col(c)) for c in staged_df.columns], *flags)
 
 
 def impute_missing_pay(staged_df: DataFrame) -> DataFrame:
-    """Per imputed pay column: missing values, values filled, and payroll before and after."""
-    filled = impute_pay(staged_df)
-    parts = []
-    for c in IMPUTED_PAY:
-        parts.append(
-            filled.agg(
-                F.lit(c).alias("column"),
-                F.count(F.when(F.col(f"{c}_imputed"), 1)).alias("imputed"),
-                F.sum(F.when(~F.col(f"{c}_imputed"), F.col(c))).alias("total_observed"),
-                F.sum(c).alias("total_with_imputed"),
-            )
+    """Per imputed pay column: values filled, and payroll before and after.
+
+    Works on one aggregate per occupation and state, not on the filled rows.
+    """
+    per_column = [
+        F.struct(
+            F.lit(c).alias("column"),
+            F.when(F.col(f"{c}_usual").isNotNull(), F.col(f"{c}_missing")).alias("missing"),
+            F.col(f"{c}_sum").alias("observed"),
+            (F.col(f"{c}_missing") * F.col(f"{c}_usual")).alias("filled"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for c in IMPUTED_PAY
+    ]
+    cells = usual_pay(staged_df).select(F.inline(F.array(*per_column)))
+    observed = F.sum("observed")
+    return cells.groupBy("column").agg(
+        F.coalesce(F.sum("missing"), F.lit(0)).alias("imputed"),
+        observed.alias("total_observed"),
+        (observed + F.coalesce(F.sum("filled"), F.lit(0.0))).alias("total_with_imputed"),
+    )
 
 
 wage_regression_by_state_job = over_staged(wage_regression_by_state)

@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from lakeprep.plans import estimates, models
 from lakeprep.plans.staging import staged
 
@@ -194,3 +196,18 @@ def test_stratified_sample_does_not_depend_on_partitions(spark):
     )
     assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
     assert 250 < few.agg({"count": "sum"}).first()[0] < 550
+
+
+def test_imputed_total_is_close_to_the_true_one(case):
+    spark, folder, df, rows = case
+    for column in models.IMPUTED_PAY:
+        known = df.where(F.col(column).isNotNull())
+        hidden = F.when(F.xxhash64("*") % 5 != 0, F.col(column)).alias(column)
+        masked = known.select(*[hidden if c == column else F.col(c) for c in df.columns])
+        true = known.agg(F.sum(column)).first()[0]
+        (got,) = [r for r in models.impute_missing_pay(masked).collect() if r.column == column]
+        assert got.imputed > 0
+        assert math.isclose(got.total_with_imputed, true, rel_tol=0.02)
+        filled = models.impute_pay(masked)
+        assert filled.count() == known.count()
+        assert math.isclose(filled.agg(F.sum(column)).first()[0], got.total_with_imputed, rel_tol=1e-9)
