@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,14 +15,23 @@ def register_table(spark: SparkSession, path: str, database: str, table: str) ->
     """Make a partitioned Parquet folder queryable as ``database.table``.
 
     Creates the database when absent, registers an external table over the
-    folder (schema and partition columns discovered from the files, never
-    written by hand), recovers every partition and returns the table.  A table
-    of the same name is replaced; being external, its files are untouched.
-    Until partitions are recovered a partitioned table reads as empty.
+    folder (partition columns and the columns of all files together discovered
+    from the files, never written by hand), recovers every partition and
+    returns the table.  A table of the same name is replaced once the new one is
+    complete; being external, its files are untouched.  If a step fails, no new
+    table stays behind.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(table)}"
+    # Until partitions are recovered a partitioned table reads as empty.
+    draft = f"{table}_{uuid.uuid4().hex[:12]}"
+    full_draft = f"{_quote(database)}.{_quote(draft)}"
+    try:
+        spark.catalog.createTable(full_draft, path=path, source="parquet", mergeSchema="true")
+        spark.catalog.recoverPartitions(full_draft)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {full_draft}")
+        raise
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
-    spark.catalog.recoverPartitions(f"{database}.{table}")
+    spark.sql(f"ALTER TABLE {full_draft} RENAME TO {full}")
     return spark.table(full)
