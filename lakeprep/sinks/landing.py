@@ -73,6 +73,7 @@ def land_raw(
         part_lines = choose_part_lines(total, spark.sparkContext.defaultParallelism)
     parts = (F.floor((F.greatest(F.col("last_line"), F.lit(1)) - 1) / part_lines) + 1).cast("int")
     manifest = stats.withColumn("parts", parts).drop("last_line")
+    n_parts = manifest.agg(F.sum("parts")).first()[0] or 1
 
     header_copies = manifest.select(
         "delivery",
@@ -88,7 +89,7 @@ def land_raw(
     )
     (
         header_copies.unionByName(body)
-        .repartition("delivery", "part")
+        .repartition(n_parts, "delivery", "part")
         .sortWithinPartitions("delivery", "part", "line_no")
         .select("delivery", "part", F.col("line").cast("string").alias("value"))
         .write.mode("overwrite")
@@ -117,6 +118,7 @@ def landed_line_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
         .option("sep", "\u0001")
         .option("quote", "\u0000")
         .option("encoding", "ISO-8859-1")
+        .option("lineSep", "\n")
         .csv(raw_dir)
         .groupBy("delivery")
         .agg(F.count(F.lit(1)).alias("landed_lines"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.names import sanitize_columns, snake_case_columns
 from lakeprep.operators.explore import count_by, preview
 from lakeprep.sinks.catalog import register_table
+from lakeprep.sinks.landing import land_raw
 from lakeprep.sinks.parquet import write_staged
 from lakeprep.sources.delimited import Dialect, read_delimited, with_source_file
 from lakeprep.sources.staged import read_staged
@@ -121,3 +122,46 @@ def test_preview_orders_and_limits(spark):
     df = spark.range(100).select((F.col("id") * 7 % 100).alias("x"))
     assert [r.x for r in preview(df, 3, [F.col("x").desc()]).collect()] == [99, 98, 97]
     assert preview(df, 10).count() == 10
+
+
+def test_registration_shows_the_columns_of_all_files(spark, scratch):
+    spark.range(2).selectExpr("id AS a", "1 AS k").write.partitionBy("k").parquet(f"{scratch}/t")
+    more = spark.range(3).selectExpr("id AS a", "'x' AS b", "2 AS k")
+    more.write.mode("append").partitionBy("k").parquet(f"{scratch}/t")
+    table = register_table(spark, f"{scratch}/t", "io_tests", "two_column_sets")
+    assert set(table.columns) == {"a", "b", "k"}
+    assert table.where("b = 'x'").count() == 3 and table.count() == 5
+
+
+def test_failed_registration_keeps_the_earlier_table(spark, scratch, monkeypatch):
+    spark.range(4).selectExpr("id", "id % 2 AS k").write.partitionBy("k").parquet(f"{scratch}/t")
+    register_table(spark, f"{scratch}/t", "io_tests", "kept")
+    before = {t.name for t in spark.catalog.listTables("io_tests")}
+
+    def fail(self, name):
+        raise RuntimeError("no recovery")
+
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", fail)
+    with pytest.raises(RuntimeError):
+        register_table(spark, f"{scratch}/t", "io_tests", "kept")
+    assert {t.name for t in spark.catalog.listTables("io_tests")} == before
+    assert spark.table("io_tests.kept").count() == 4
+
+
+def test_landing_shuffles_into_as_many_partitions_as_parts(spark, scratch):
+    files = spark.createDataFrame([(1, "a.txt"), (2, "b.txt")], "file_id long, file_name string")
+    lines = spark.range(22).selectExpr(
+        "id % 2 + 1 AS file_id", "int(id / 2) AS line_no", "cast(concat('x;', id) AS binary) AS line"
+    )
+    asked = []
+    repartition = type(files).repartition
+
+    def noted(self, *args):
+        asked.append(args)
+        return repartition(self, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(files), "repartition", noted)
+        manifest = land_raw(files, lines, f"{scratch}/raw", part_lines=3)
+    assert asked == [(8, "delivery", "part")]
+    assert {r.parts for r in manifest.collect()} == {4}
