@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from lakeprep.operators.joins import maybe_broadcast
 from lakeprep.plans.ingest import (
     IngestSpec,
+    check_state_source,
     derive_schema,
     landed_sample,
     stage_records,
@@ -224,7 +225,12 @@ class DeliveryStore:
         return self.spark.read.schema(typed).parquet(self.rows_dir)
 
     def table(self) -> DataFrame:
-        """The visible staged rows (same columns as the normalized staging)."""
+        """The visible staged rows (same columns as the normalized staging).
+
+        While deliveries arrive, the schema may come from one whose header does
+        not name the state's source; then there is no table to read yet.
+        """
+        check_state_source(self.schema(), self.spec)
         visible = self.current().select("run", F.col("file_id").alias("delivery_id"))
         rows = self._rows().join(maybe_broadcast(visible), ["run", "delivery_id"], "left_semi")
         return rows.drop("run", "delivery_id")

@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,16 +160,34 @@ def stage_records(
             converted[name] = decimal_comma(name)
     extra = {k: F.lit(v).cast("int") for k, v in spec.constants.items()}
     if spec.state_source is not None:
-        # A header that does not name the code (say, text in another encoding)
-        # leaves the state unknown instead of failing the whole batch.
-        state = code_prefix(spec.state_source) if spec.state_source in schema.names else F.lit(None)
-        extra[spec.state_column] = state.cast("int")
+        extra[spec.state_column] = _state(schema, spec)
     cols = [converted.get(n, F.col(n)).alias(n) for n in schema.names]
     cols += [F.col(k) for k in keep]
     cols += [c.alias(k) for k, c in extra.items()]
     return parsed.select(*cols)
 
 
+def check_state_source(schema: SampledSchema, spec: IngestSpec) -> None:
+    """Raises if the state can't be derived, as when the sample's header is in another encoding."""
+    if spec.state_source is not None and spec.state_source not in schema.names:
+        raise ValueError(
+            f"no column {spec.state_source!r} to derive {spec.state_column!r} from in the "
+            f"sample file's header: {schema.headers}"
+        )
+
+
+def _state(schema: SampledSchema, spec: IngestSpec) -> Column:
+    """The state key; unknown where the header does not name the code.
+
+    A code column that holds other text too is compared as a number, so that
+    zeros in front don't count.
+    """
+    if spec.state_source not in schema.names:
+        return F.lit(None).cast("int")
+    is_text = schema.types[schema.names.index(spec.state_source)] == "string"
+    return code_prefix(lenient_int(spec.state_source) if is_text else spec.state_source)
+
+
 def mapped_names(layout: DataFrame, positional: Sequence[int]) -> dict:
     """Explicit rename mapping from the published layout.
 
@@ -214,6 +232,7 @@ def run_staging(
         infer_over=records if spec.infer_from == "all" else None,
         mapping=mapping,
     )
+    check_state_source(schema, spec)
     staged = stage_records(records, schema, spec)
     write_staged(
         staged,

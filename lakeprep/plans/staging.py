@@ -4,49 +4,50 @@ Analyses run on the staged zone, not on the delivered text: staging is done
 once per session and input, and every analysis reads the reopened Parquet
 folder (partition pruning, column pruning and vectorised reads apply).  The
 input fingerprint includes file sizes and modification times of the delivery
-tables, so changed input is staged again.
+tables, on whatever file system they are, so changed input is staged again.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.plans.ingest import StagedRun, ingest_normalized_job, reopen
-from lakeprep.workspace import local_path
 
 _LOCK = threading.Lock()
 _RUNS: dict[tuple, StagedRun] = {}
 
 
-def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
-    parts: list = [spark.sparkContext.applicationId, tables_dir.rstrip("/")]
-    local = local_path(tables_dir)
-    for name in ("source_files", "source_lines"):
-        p = os.path.join(local, f"{name}.parquet") if local else None
-        if p and os.path.exists(p):
-            st = os.stat(p)
-            parts.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(parts)
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    folder = tables_dir.rstrip("/")
+    paths = [f"{folder}/{name}.parquet" for name in ("source_files", "source_lines")]
+    # Lists the files; their content is not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count(F.lit(1)), F.sum(state)).first()
+    return (spark.sparkContext.applicationId, folder, *found)
 
 
 def staged_run(spark: SparkSession, tables_dir: str) -> StagedRun:
     """The staging run for ``tables_dir`` in this session, staging it if needed."""
-    key = _fingerprint(spark, tables_dir)
+    key = input_fingerprint(spark, tables_dir)
     with _LOCK:
         run = _RUNS.get(key)
-        if run is None or not _exists(run.staged_dir):
+        if run is None or not _exists(spark, run):
             run = ingest_normalized_job(spark, tables_dir)[1]
             _RUNS[key] = run
         return run
 
 
-def _exists(path: str) -> bool:
-    local = local_path(path)
-    return True if local is None else os.path.exists(local)
+def _exists(spark: SparkSession, run: StagedRun) -> bool:
+    try:
+        reopen(spark, run)
+    except AnalysisException:
+        return False
+    return True
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from lakeprep.functions.convert import decode_latin1, drop_trailing_cr
 from lakeprep.operators.joins import maybe_broadcast
 from lakeprep.plans.audits import field_count, header_check
-from lakeprep.plans.ingest import derive_schema, landed_sample, stage_records, staged_schema
+from lakeprep.plans.ingest import (
+    check_state_source,
+    derive_schema,
+    landed_sample,
+    stage_records,
+    staged_schema,
+)
 from lakeprep.plans.presets import EMPLOYMENT_2020
 from lakeprep.plans.staging import source_file_name
 from lakeprep.sinks.landing import land_raw
@@ -59,6 +65,7 @@ def ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).parquet(set_aside_path)
     _, sample_name = landed_sample(manifest)
     schema = derive_schema(spark, raw_dir, manifest, sample_name, spec)
+    check_state_source(schema, spec)
     staged_rows = stage_records(records.filter(well_formed).drop("_expected"), schema, spec)
     staged_path = f"{work}/staged"
     write_staged(staged_rows, staged_path, spec.partition_by)

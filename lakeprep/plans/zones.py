@@ -20,6 +20,7 @@ from lakeprep.plans.ingest import (
     ingest_mapped_job,
     landed_sample,
     run_staging,
+    sample_file,
     stage_records,
     staged_schema,
 )
@@ -57,10 +58,16 @@ def schema_from_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     The text form (``name type`` pairs) is written beside the run as
     ``schema.ddl`` for later reads to pin.
     """
-    run, manifest, _ = _run_records(spark, tables_dir)
-    spec = IngestSpec(dialect=EMPLOYMENT_2020.dialect)
-    schema = derive_schema(spark, run.raw_dir, manifest, run.sample_name, spec)
+    tables = Tables(spark, tables_dir)
     out = new_work_dir(spark, "sample-schema")
+    headed = tables.source_lines.where(F.col("line_no") == 0).select("file_id")
+    files = current_data_files(tables.source_files).join(headed, "file_id", "left_semi")
+    sample_id, sample_name = sample_file(files)
+    own = F.col("file_id") == sample_id
+    sample = spark.createDataFrame([(sample_id, sample_name)], "file_id bigint, file_name string")
+    manifest = land_raw(sample, tables.source_lines.where(own), f"{out}/raw")
+    spec = IngestSpec(dialect=EMPLOYMENT_2020.dialect)
+    schema = derive_schema(spark, f"{out}/raw", manifest, sample_name, spec)
     ddl = schema_of(schema.headers, schema.types).toDDL()
     spark.createDataFrame([(ddl,)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{out}/schema.ddl"

@@ -6,8 +6,19 @@ from collections import Counter
 
 import pytest
 
-from lakeprep.plans.ingest import ingest_mapped_job, ingest_normalized_job
+from pyspark.sql import functions as F
+
+from lakeprep.plans import staging
+from lakeprep.plans.ingest import (
+    IngestSpec,
+    check_state_source,
+    ingest_mapped_job,
+    ingest_normalized_job,
+    stage_records,
+)
+from lakeprep.plans.presets import EMPLOYMENT_2020
 from lakeprep.plans.staging import source_file_name
+from lakeprep.sources.delimited import SampledSchema
 
 from tests import brute_force
 
@@ -113,3 +124,26 @@ def test_small_parts_keep_one_lineage_per_file(spark, small):
     assert records.select("file_name").distinct().count() == files.count()
     expected = sum(len(brute_force.data_lines(lines[int(f)])) for f in brute_force.current_files(small).file_id)
     assert records.count() == expected
+
+
+def test_a_header_without_the_state_source_is_an_error():
+    schema = SampledSchema(headers=["MunicÃ\xadpio"], names=["munica_pio"], types=["int"])
+    with pytest.raises(ValueError, match="municipio"):
+        check_state_source(schema, EMPLOYMENT_2020)
+
+
+def test_state_comes_from_the_code_as_a_number(spark):
+    spec = IngestSpec(state_source="municipio")
+    records = spark.createDataFrame([("0355030",), ("355030",), ("",)], "value string")
+    schema = SampledSchema(headers=["m"], names=["municipio"], types=["string"])
+    records = records.withColumn("file_name", F.lit("f"))
+    assert [r.uf for r in stage_records(records, schema, spec).collect()] == [35, 35, None]
+
+
+def test_changed_input_is_staged_again(spark, tmp_path):
+    for name in ("source_files", "source_lines"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    first = staging.input_fingerprint(spark, str(tmp_path))
+    assert staging.input_fingerprint(spark, f"file://{tmp_path}")[2:] == first[2:]
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/source_lines.parquet")
+    assert staging.input_fingerprint(spark, str(tmp_path)) != first
