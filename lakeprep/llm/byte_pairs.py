@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.llm.hash_table import HashTable
+from lakeprep.llm.portions import portions
 from lakeprep.llm.spans import pieces, spans
 from lakeprep.llm.token_counts import merge_ends
 from lakeprep.llm.worker import kept, vocabulary_path
@@ -31,7 +33,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class PairTable:
-    """Open-addressing hash table from two adjacent symbols to the token they form."""
+    """From two adjacent symbols to the token they form."""
 
     def __init__(self, ranks: dict[bytes, int]):
         found = {
@@ -41,42 +43,13 @@ class PairTable:
             if t[:i] in ranks and t[i:] in ranks
         }
         keys = np.fromiter(found.keys(), np.int64, len(found))
-        values = np.fromiter(found.values(), np.int32, len(found))
-        self.bits = max(4, int(4 * len(found)).bit_length())
-        self.keys = np.full(1 << self.bits, -1, np.int64)
-        self.values = np.full(1 << self.bits, NO_PAIR, np.int32)
-        at = self._slot(keys)
-        while len(keys):
-            free = self.keys[at] == -1
-            self.keys[at[free]] = keys[free]  # of those that want one slot, one gets it
-            placed = self.keys[at] == keys
-            self.values[at[placed]] = values[placed]
-            keys, values, at = keys[~placed], values[~placed], self._next(at[~placed])
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def _next(self, at: np.ndarray) -> np.ndarray:
-        return (at + 1) & ((1 << self.bits) - 1)
+        self.table = HashTable(keys, np.fromiter(found.values(), np.int32, len(found)), NO_PAIR)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, ``NO_PAIR`` where it can't merge or a side is padding (-1)."""
         keys = left.astype(np.int64) << 32 | right
         keys[(left < 0) | (right < 0)] = -2
-        at = self._slot(keys)
-        there = self.keys[at]
-        out = np.where(there == keys, self.values[at], NO_PAIR)
-        open_ = np.flatnonzero((there != keys) & (there != -1))
-        at = at[open_]
-        while len(open_):
-            at = self._next(at)
-            there = self.keys[at]
-            hit = there == keys[open_]
-            out[open_[hit]] = self.values[at[hit]]
-            going = ~hit & (there != -1)
-            open_, at = open_[going], at[going]
-        return out
+        return self.table.get(keys)
 
 
 def merge_matrix(symbols: np.ndarray, table: PairTable) -> list[np.ndarray]:
@@ -170,9 +143,6 @@ class BytePairs:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-TEXTS_AT_ONCE = 2000
-
-
 def encode_text(text: F.Column, vocabulary: str | None = None) -> F.Column:
     """Token ids of ``text`` (null: none) as an array of ints."""
 
@@ -181,9 +151,8 @@ def encode_text(text: F.Column, vocabulary: str | None = None) -> F.Column:
         path = vocabulary or vocabulary_path(VOCABULARY)
         coder = kept(("byte pairs", path), lambda: BytePairs(path))
         ids: list[bytes] = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            part = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
-            ids += coder.encode([t or "" for t in part])
+        for part in portions(texts):
+            ids += coder.encode(part)
         offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         return pa.ListArray.from_arrays(pa.array(offsets), values)
