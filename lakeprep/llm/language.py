@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.llm.hash_table import HashTable
+from lakeprep.llm.portions import portions
 from lakeprep.llm.worker import kept, vocabulary_path
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -27,6 +30,8 @@ WORDS_AT_ONCE = 20_000
 SMOOTHING = 0.1
 FOLDS = 5
 
+# An odd 64-bit multiplier for hashes of character sequences.
+_STEP = 0xD6E8FEB86659FD93
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -35,26 +40,47 @@ def words_of(text: str | None) -> list[str]:
     return _LETTERS.findall(text.lower()) if text else []
 
 
+def _prefix_hashes(words: list[str]) -> list[np.ndarray]:
+    """For words of one length: hashes of their first 0, 1, 2... characters."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+    hashes = [np.zeros(len(words), np.uint64)]
+    for column in codes.T:
+        hashes.append(hashes[-1] * np.uint64(_STEP) + column)
+    return hashes
+
+
 class Pieces:
     """Where the vocabulary's pieces occur in words."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         names = [model.id_to_piece(i) for i in range(model.vocab_size())]
-        self.ids = {
+        ids = {
             name: i
             for i, name in enumerate(names)
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
         }
         self.size = len(names)
-        self.longest = max(map(len, self.ids))
-
-    def ending_at(self, words: list[str], end: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For words of one length: each start, and the piece from there to ``end``
-        of every word (``size`` where that is no piece)."""
-        for start in range(max(0, end - self.longest), end):
-            found = [self.ids.get(w[start:end], self.size) for w in words]
-            yield start, np.array(found)
+        self.longest = max(map(len, ids))
+        hashes = np.zeros(len(ids), np.uint64)
+        for i, name in enumerate(ids):
+            hashes[i] = _prefix_hashes([name])[-1][0]
+        self.table = HashTable(hashes.view(np.int64), np.array(list(ids.values()), np.int32), -1)
+
+    def within(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Where words of one length hold pieces, by end and then start.
+
+        Yields start, end, the places in ``words`` of those with a piece there,
+        and the pieces.  Pieces are told apart by 64-bit hashes.
+        """
+        before = _prefix_hashes(words)
+        powers = [np.uint64(pow(_STEP, n, 2**64)) for n in range(self.longest + 1)]
+        for end in range(1, len(before)):
+            for start in range(max(0, end - self.longest), end):
+                hashes = before[end] - before[start] * powers[end - start]
+                found = self.table.get(hashes.view(np.int64))
+                (at,) = np.nonzero(found >= 0)
+                yield start, end, at, found[at]
 
 
 def _pieces(vocabulary: str | None) -> Pieces:
@@ -88,14 +114,14 @@ def piece_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 documents[lang] += 1
                 words.setdefault(lang, Counter()).update(words_of(text))
             for lang, counted in words.items():
-                total = totals.setdefault(lang, np.zeros(pieces.size + 1))
+                total = totals.setdefault(lang, np.zeros(pieces.size))
                 for group in _by_length([WORD_START + w for w in counted]):
                     times = np.array([counted[w[1:]] for w in group], float)
-                    for end in range(1, len(group[0]) + 1):
-                        for _, ids in pieces.ending_at(group, end):
-                            total += np.bincount(ids, times, pieces.size + 1)
+                    _, _, places, ids = zip(*pieces.within(group))
+                    weights = times[np.concatenate(places)]
+                    total += np.bincount(np.concatenate(ids), weights, pieces.size)
         for lang, total in totals.items():
-            (seen,) = np.nonzero(total[:-1])
+            (seen,) = np.nonzero(total)
             rows = {"lang": [lang] * (len(seen) + 1), "piece": [None, *seen.tolist()]}
             rows["n"] = [float(documents[lang]), *total[seen].tolist()]
             yield pa.RecordBatch.from_pydict(
@@ -122,15 +148,14 @@ class LanguageModel:
         found = piece_counts(docs, vocabulary).toPandas()
         langs = sorted(found["lang"].unique())
         if not langs:
-            return cls([], np.zeros((size + 1, 0), np.float32), np.zeros(0))
+            return cls([], np.zeros((size, 0), np.float32), np.zeros(0))
         counts, documents = np.full((size, len(langs)), SMOOTHING), np.zeros(len(langs))
         for i, lang in enumerate(langs):
             own = found[found["lang"] == lang]
             documents[i] = own["n"][own["piece"].isna()].sum()
             own = own[own["piece"].notna()]
             counts[own["piece"].astype(int), i] += own["n"]
-        impossible = np.full((1, len(langs)), -np.inf)
-        log_pieces = np.vstack([np.log(counts / counts.sum(0)), impossible])
+        log_pieces = np.log(counts / counts.sum(0))
         return cls(langs, log_pieces.astype(np.float32), np.log(documents / documents.sum()))
 
 
@@ -139,19 +164,19 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel, pieces: Pieces):
         self.model, self.pieces = model, pieces
-        self.unknown = model.pieces[:-1].min(0)
+        self.unknown = model.pieces.min(0, initial=0)
         self.row: dict[str, int] = {}
         self.scores = np.zeros((0, len(model.langs)), np.float32)
 
     def forward(self, words: list[str]) -> np.ndarray:
         """For words of one length: the log of the summed probability of all segmentations."""
-        reached = [np.zeros((len(words), len(self.model.langs)), np.float32)]
-        for end in range(1, len(words[0]) + 1):
+        shape = len(words), len(self.model.langs)
+        reached = [np.zeros(shape, np.float32)]
+        for end, found in groupby(self.pieces.within(words), lambda piece: piece[1]):
+            total = np.full(shape, -np.inf, np.float32)
+            for start, _, at, ids in found:
+                total[at] = np.logaddexp(total[at], reached[start][at] + self.model.pieces[ids])
             # A letter that no piece holds counts as the rarest piece.
-            total = np.full_like(reached[0], -np.inf)
-            for start, ids in self.pieces.ending_at(words, end):
-                if ids.min() < self.pieces.size:
-                    total = np.logaddexp(total, reached[start] + self.model.pieces[ids])
             stuck = np.isneginf(total[:, 0])
             total[stuck] = reached[end - 1][stuck] + self.unknown
             reached.append(total)
@@ -175,9 +200,6 @@ class _Scorer:
         return self.model.langs[best], float(1 / np.exp(total - total[best]).sum())
 
 
-TEXTS_AT_ONCE = 1000
-
-
 def identify(docs: DataFrame, model: LanguageModel, vocabulary: str | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the text alone.
 
@@ -194,8 +216,8 @@ def identify(docs: DataFrame, model: LanguageModel, vocabulary: str | None = Non
             ("language scorer", label), lambda: _Scorer(shared.value, _pieces(vocabulary))
         )
         out = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            words = [words_of(t.as_py()) for t in texts.slice(start, TEXTS_AT_ONCE)]
+        for part in portions(texts):
+            words = [words_of(t) for t in part]
             if scorer.model.langs:
                 scorer.learn({w for found in words for w in found})
             for found in words:
