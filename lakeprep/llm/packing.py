@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeprep.llm.worker import Memo, kept, vocabulary_path
+from lakeprep.llm.portions import portions
+from lakeprep.llm.worker import kept, vocabulary_path
 from lakeprep.workspace import work_root
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 DOCUMENT_END = 1
+WORD_END = "</w>"
 CACHED_WORDS = 500_000
+PARTS_AT_ONCE = 50
 
 # Patterns hold one length of each kind that occurs, one or two typical
 # lengths, and the length that fills the rest.
@@ -35,34 +38,59 @@ FIT_ROUNDS = 200
 # A length's documents are numbered in this many separate parts.
 PARTS = 64
 
-_PLAIN_WORD = re.compile(r"([^\W\d_Σ]+)([.,]?)")
+# Letters and then ASCII punctuation, which the vocabulary treats as two parts.
+_PLAIN_WORD = re.compile(r"([^\W\d_Σ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordCoder:
     """Ids of texts under a vocabulary that ignores white space and case.
 
     Such a vocabulary treats what stands between spaces separately, so each
-    word is encoded once.
+    word is encoded once.  New words are encoded together: each ends in a token
+    that marks the end of a word.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts = Memo(self._encode, CACHED_WORDS)
-        self.words = Memo(self._word, CACHED_WORDS)
-
-    def _encode(self, part: str) -> bytes:
-        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            letters, mark = plain.groups()
-            return self.parts[letters.lower()] + (self.parts[mark] if mark else b"")
-        return self._encode(word)
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends_word[i] = token.endswith(WORD_END)
+        self.parts: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        ids = self._encode(" ".join(parts))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(parts):  # one of them is several words to the vocabulary
+            return [self._encode(p).tobytes() for p in parts]
+        raw, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return [raw[start:end] for start, end in zip(edges, edges[1:])]
+
+    def _learn(self, words: set[str]) -> None:
+        new_words = words.difference(self.words)
+        if len(self.words) + len(new_words) > CACHED_WORDS:
+            self.words, self.parts, new_words = {}, {"": b""}, words
+        plain = {}
+        for word in new_words:
+            if found := _PLAIN_WORD.fullmatch(word):
+                plain[word] = found[1].lower(), found[2]
+            else:
+                self.words[word] = self._encode(word).tobytes()
+        new = list({p for both in plain.values() for p in both}.difference(self.parts))
+        for start in range(0, len(new), PARTS_AT_ONCE):
+            own = new[start : start + PARTS_AT_ONCE]
+            self.parts.update(zip(own, self._encode_parts(own)))
+        for word, (letters, marks) in plain.items():
+            self.words[word] = self.parts[letters] + self.parts[marks]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        cut = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(set().union(*cut))
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -83,8 +111,9 @@ def token_pieces(
         end = np.array([DOCUMENT_END], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = coder.encode(text.as_py() or "") + end
+            encoded = (ids for part in portions(batch["text"]) for ids in coder.encode(part))
+            for doc_id, own_ids in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = own_ids + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
