@@ -54,7 +54,10 @@ class ChatCoder:
         ranks = read_ranks(path)
         self.turn, self.end = max(ranks.values()) + 1, max(ranks.values()) + 2
         self.plain = tiktoken.Encoding(
-            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "chat",
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens={TURN: self.turn, END: self.end},
         )
         self.line_end = self.plain.encode_ordinary("\n")
 
@@ -66,15 +69,7 @@ class ChatCoder:
 
     def text(self, ids: list[int]) -> str:
         """What the ids stand for, markers written out."""
-        out, plain = [], []
-        for i in [*ids, None]:
-            if i is None or i >= self.turn:
-                out.append(self.plain.decode(plain))
-                out.append({self.turn: TURN, self.end: END}.get(i, ""))
-                plain = []
-            else:
-                plain.append(i)
-        return "".join(out)
+        return self.plain.decode(ids)
 
 
 def _coder(vocabulary: str | None) -> ChatCoder:
@@ -95,12 +90,11 @@ def format_turns(turns: DataFrame, vocabulary: str | None = None) -> DataFrame:
     @F.arrow_udf("struct<head:array<int>,body:array<int>,tail:array<int>>")
     def encode(roles: pa.Array, texts: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        rows = [
-            dict(zip(("head", "body", "tail"), coder.segments(r.as_py(), t.as_py())))
-            for r, t in zip(roles, texts)
-        ]
-        ids = pa.list_(pa.int32())
-        return pa.array(rows, pa.struct([("head", ids), ("body", ids), ("tail", ids)]))
+        rows = [coder.segments(r.as_py(), t.as_py()) for r, t in zip(roles, texts)]
+        columns = zip(*rows) if rows else ([], [], [])
+        return pa.StructArray.from_arrays(
+            [pa.array(c, pa.list_(pa.int32())) for c in columns], ["head", "body", "tail"]
+        )
 
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     parts = turns.select(
