@@ -8,6 +8,7 @@ probability of all of them.  A text's score is the product over its words.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -208,7 +209,7 @@ def identify(docs: DataFrame, model: LanguageModel, vocabulary: str | None = Non
     replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    label = id(shared)
+    label = uuid.uuid4().hex
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:

@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from lakeprep.llm import quality
 from lakeprep.llm.runs import in_runs
 from lakeprep.llm.word_windows import window_hashes, word_hashes, words_of
+from lakeprep.llm.worker import forget
 
 WINDOW_WORDS = 20
 # Every difference modulo 13 is the difference of two of these.
 COVER, PERIOD = (0, 1, 3, 9), 13
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
+# Documents whose hashes a worker holds together.
+DOCUMENTS_AT_ONCE = 500
 
 KEY = ["doc_id", "_copy"]
 
@@ -46,12 +49,15 @@ def _hash_rows(docs: DataFrame, make, name: str) -> DataFrame:
     """A row with the document's key for each hash that ``make(row)`` gives."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
-            found = [make(row) for row in zip(*(c for c in batch.columns[2:]))]
-            rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            keys = [batch.column(i).take(pa.array(rows)) for i in range(2)]
-            values = np.concatenate([*found, np.zeros(0, np.uint64)])
-            yield pa.RecordBatch.from_arrays([*keys, _signed(values)], [*KEY, name])
+            for begin in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part = batch.slice(begin, DOCUMENTS_AT_ONCE)
+                found = [make(row) for row in zip(*part.columns[2:])]
+                rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                keys = [part.column(i).take(pa.array(rows)) for i in range(2)]
+                values = np.concatenate([*found, np.zeros(0, np.uint64)])
+                yield pa.RecordBatch.from_arrays([*keys, _signed(values)], [*KEY, name])
 
     numbered = docs.where("doc_id IS NOT NULL")
     return numbered.mapInArrow(expand, f"doc_id long, _copy long, {name} long")

@@ -25,6 +25,11 @@ def kept(key: tuple, make: Callable[[], Any]) -> Any:
     return store[key]
 
 
+def forget() -> None:
+    """Frees what earlier tasks kept in this process, to make room for work that keeps nothing."""
+    sys.__dict__.pop("_lakeprep_kept", None)
+
+
 class Memo(dict):
     """Remembers ``compute(key)`` for up to ``limit`` keys, then starts afresh."""
 
