@@ -1,10 +1,13 @@
 """Validated staging: only well-formed input reaches the staged zone.
 
-Files whose header differs from the published layout are held back whole
-(their lines are kept in a quarantine folder by the header check); of the
-remaining files, lines whose field count differs from their header's are set
-aside with their text, and the rest are staged exactly as the normalized
-staging does.
+Two checks can hold input back.  A file whose header differs from the published
+layout is quarantined whole; a line whose field count differs from its file's
+header is quarantined alone.  Quarantined lines keep their raw bytes, file and
+line number; everything else is staged exactly as the normalized staging does.
+
+Each run works in a new folder, which holds ``checks`` (a row per file),
+``quarantined_files`` and ``quarantined_lines``, and ``staged``, as far as the
+run has them.
 """
 
 from __future__ import annotations
@@ -13,75 +16,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.convert import decode_latin1, drop_trailing_cr
-from lakeprep.operators.joins import maybe_broadcast
-from lakeprep.plans.audits import field_count, header_check
-from lakeprep.plans.ingest import (
-    check_state_source,
-    derive_schema,
-    landed_sample,
-    stage_records,
-    staged_schema,
-)
+from lakeprep.operators.joins import join_small, maybe_broadcast
+from lakeprep.plans.audits import field_count, header_check, malformed_lines
+from lakeprep.plans.ingest import check_state_source, derive_schema, landed_sample, stage_records
 from lakeprep.plans.presets import EMPLOYMENT_2020
 from lakeprep.plans.staging import source_file_name
 from lakeprep.sinks.landing import land_raw
 from lakeprep.sinks.parquet import write_staged
 from lakeprep.sources.deliveries import Tables, current_data_files
 from lakeprep.sources.delimited import raw_records
-from lakeprep.sources.staged import read_staged
 from lakeprep.workspace import new_work_dir
 
 
-def ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per current data file: header status, staged rows and lines set aside."""
-    tables = Tables(spark, tables_dir)
-    spec = EMPLOYMENT_2020
-    work = new_work_dir(spark, "validated")
+def _check_headers(tables: Tables, work: str) -> DataFrame:
+    """Writes the header checks and the lines of files that fail them; returns the checks."""
     files = current_data_files(tables.source_files)
-    checks_path = f"{work}/header_checks"
-    header_check(files, tables.source_lines, tables.read("column_layout")).write.mode(
-        "overwrite"
-    ).parquet(checks_path)
-    checks = spark.read.parquet(checks_path)
-    ok = checks.filter(F.col("status") == "ok").select("file_id", "file_name")
-    if ok.isEmpty():
-        return checks.select(
-            "file_id", "file_name", "status", F.lit(0).cast("bigint").alias("staged"),
-            F.lit(0).cast("bigint").alias("set_aside"),
-        )
-    raw_dir = f"{work}/raw"
-    manifest = land_raw(ok, tables.source_lines, raw_dir)
-    expected = maybe_broadcast(
-        manifest.select(
-            "delivery",
-            field_count(drop_trailing_cr(decode_latin1("header"))).alias("_expected"),
-        )
-    )
-    records = raw_records(spark, raw_dir, manifest, spec.dialect).join(expected, "delivery")
-    well_formed = field_count(F.col("value")) == F.col("_expected")
-    set_aside_path = f"{work}/set_aside"
-    records.filter(~well_formed).select("delivery", "file_name", "value").write.mode(
-        "overwrite"
-    ).parquet(set_aside_path)
+    checks = header_check(files, tables.source_lines, tables.read("column_layout"))
+    checks.write.parquet(f"{work}/checks")
+    checks = tables.spark.read.parquet(f"{work}/checks")
+    bad = checks.filter(F.col("status") != "ok").select("file_id")
+    join_small(tables.source_lines, bad, "file_id").write.parquet(f"{work}/quarantined_files")
+    return checks
+
+
+def _stage(tables: Tables, files: DataFrame, work: str, every_line: bool = False) -> None:
+    """Stages ``files`` (at least one); without ``every_line`` only lines as wide as their header."""
+    spark, spec, raw_dir = tables.spark, EMPLOYMENT_2020, f"{work}/raw"
+    manifest = land_raw(files, tables.source_lines, raw_dir)
+    records = raw_records(spark, raw_dir, manifest, spec.dialect)
+    if not every_line:
+        width = field_count(drop_trailing_cr(decode_latin1("header"))).alias("_width")
+        records = records.join(maybe_broadcast(manifest.select("delivery", width)), "delivery")
+        records = records.filter(field_count(F.col("value")) == F.col("_width")).drop("_width")
     _, sample_name = landed_sample(manifest)
     schema = derive_schema(spark, raw_dir, manifest, sample_name, spec)
     check_state_source(schema, spec)
-    staged_rows = stage_records(records.filter(well_formed).drop("_expected"), schema, spec)
-    staged_path = f"{work}/staged"
-    write_staged(staged_rows, staged_path, spec.partition_by)
-    staged_df = read_staged(spark, staged_path, schema=staged_schema(staged_rows, spec.partition_by))
-    staged_n = staged_df.groupBy(source_file_name("file_name").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("staged")
-    )
-    aside_n = spark.read.parquet(set_aside_path).groupBy(F.col("delivery").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("set_aside")
-    )
-    out = checks.select("file_id", "file_name", "status").join(staged_n, "file_name", "left")
-    out = out.join(aside_n, "file_name", "left")
-    return out.select(
-        "file_id",
-        "file_name",
-        "status",
-        F.coalesce("staged", F.lit(0)).cast("bigint").alias("staged"),
-        F.coalesce("set_aside", F.lit(0)).cast("bigint").alias("set_aside"),
+    write_staged(stage_records(records, schema, spec), f"{work}/staged", spec.partition_by)
+
+
+def _quarantine_lines(tables: Tables, files: DataFrame, work: str) -> DataFrame:
+    """Writes and returns the malformed lines of ``files``."""
+    malformed_lines(files, tables.source_lines).write.parquet(f"{work}/quarantined_lines")
+    return tables.spark.read.parquet(f"{work}/quarantined_lines")
+
+
+def stage_files_with_valid_headers(spark: SparkSession, tables_dir: str) -> str:
+    """Stages the files whose header matches the layout; returns the run's folder."""
+    tables, work = Tables(spark, tables_dir), new_work_dir(spark, "valid-headers")
+    ok = _check_headers(tables, work).filter(F.col("status") == "ok")
+    if not ok.isEmpty():
+        _stage(tables, ok.select("file_id", "file_name"), work, every_line=True)
+    return work
+
+
+def stage_well_formed_lines(spark: SparkSession, tables_dir: str) -> str:
+    """Stages the lines of all files that are as wide as their header; returns the run's folder."""
+    tables, work = Tables(spark, tables_dir), new_work_dir(spark, "well-formed-lines")
+    files = current_data_files(tables.source_files)
+    _quarantine_lines(tables, files, work)
+    if not files.isEmpty():
+        _stage(tables, files, work)
+    return work
+
+
+def validate_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check headers against the layout, stage the files that match and quarantine the others."""
+    return spark.read.parquet(f"{stage_files_with_valid_headers(spark, tables_dir)}/checks")
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set malformed data lines aside, stage the others, and list what was set aside."""
+    lines = spark.read.parquet(f"{stage_well_formed_lines(spark, tables_dir)}/quarantined_lines")
+    return lines.select("file_id", "line_no", "n_fields", "expected", "reason")
+
+
+def ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply both checks; per current data file: header status, staged rows and lines set aside."""
+    tables, work = Tables(spark, tables_dir), new_work_dir(spark, "validated")
+    checks = _check_headers(tables, work).select("file_id", "file_name", "status")
+    ok = checks.filter(F.col("status") == "ok").select("file_id", "file_name")
+    none = F.lit(0).cast("bigint")
+    if ok.isEmpty():
+        return checks.withColumns({"staged": none, "set_aside": none})
+    aside = _quarantine_lines(tables, ok, work).groupBy("file_id").agg(F.count("*").alias("set_aside"))
+    _stage(tables, ok, work)
+    staged = spark.read.parquet(f"{work}/staged").groupBy(source_file_name("file_name").alias("file_name"))
+    out = checks.join(staged.agg(F.count("*").alias("staged")), "file_name", "left")
+    return out.join(aside, "file_id", "left").select(
+        *checks.columns, *[F.coalesce(c, none).alias(c) for c in ("staged", "set_aside")]
     )
