@@ -111,8 +111,9 @@ def industry_section_rollup(staged: DataFrame, industry_classes: DataFrame) -> D
 
 def links_by_age_band_and_sex(staged: DataFrame) -> DataFrame:
     """Links by age band and sex with every subtotal (grouping 0 cell, 1 band, 2 sex, 3 total)."""
-    return staged.cube("faixa_etaria", "sexo_trabalhador").agg(
-        F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("n")
+    cells = count_by(staged, "faixa_etaria", "sexo_trabalhador")
+    return cells.cube("faixa_etaria", "sexo_trabalhador").agg(
+        F.grouping_id().cast("int").alias("grouping"), F.sum("n").alias("n")
     ).select("grouping", "faixa_etaria", "sexo_trabalhador", "n")
 
 
