@@ -26,8 +26,9 @@ MOST_REPEATED_PERCENT = 20
 # quartile of its group, and never closer to the quartile than the margin.
 FENCE_RANGES = 4.0
 MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.2, "word_length": 3.0}
-# A group with fewer documents than this is judged by its language's limits.
-LEAST_GROUP = 100
+# The language's limits weigh as much as this many documents of the group.  With
+# 20 times as many, they move a limit on a share by less than the margin.
+LANGUAGE_WEIGHT = 5
 SKETCH_K = 400
 
 MEASURES = list(MARGINS)
@@ -142,11 +143,20 @@ def _shares() -> dict[str, Column]:
     }
 
 
+def _fences(sketch: Column, margin: float) -> tuple[Column, Column]:
+    """The lowest and highest value that is usual in a sketched distribution."""
+    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    reach = F.greatest(FENCE_RANGES * (high - low), F.lit(margin))
+    return low - reach, high + reach
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Lowest and highest usual value of each measure, per ``lang`` and ``source``.
 
     Only documents that pass the base rules shape the limits.  The groups'
-    sketches merge into those of their language, which judge small groups.
+    sketches merge into those of their language.  A group's limits are a mean of
+    its own and its language's, in which its own weigh more with every document,
+    so one document more or less moves them only a little.
     """
     shares = _shares()
     sketches = (
@@ -163,12 +173,14 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     joined = sketches.withColumnRenamed("lang", "_lang").join(
         by_language, F.col("_lang").eqNullSafe(F.col("lang"))
     )
+    own_weight = F.col("_n") / (F.col("_n") + LANGUAGE_WEIGHT)
     limits = []
     for m in MEASURES:
-        sketch = F.when(F.col("_n") >= LEAST_GROUP, F.col(m)).otherwise(F.col(f"{m}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(FENCE_RANGES * (high - low), F.lit(MARGINS[m]))
-        limits += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
+        own, usual = _fences(F.col(m), MARGINS[m]), _fences(F.col(f"{m}_all"), MARGINS[m])
+        limits += [
+            (b + own_weight * (a - b)).alias(f"{m}_{end}")
+            for a, b, end in zip(own, usual, ("low", "high"))
+        ]
     return joined.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits
     )

@@ -45,6 +45,22 @@ def test_quality_limits_follow_the_source(spark):
     assert {1, 149} <= good and len(good) >= 150
 
 
+def test_quality_limits_move_steadily_with_the_size_of_a_source(spark):
+    # Sources that differ only in size hold symbols that their language hardly has.
+    sizes = [2, 98, 99, 100, 101]
+    marked = " ".join(f"#a{k}" for k in range(12))
+    plain = " ".join(f"a{k}" for k in range(12))
+    rows = [(marked, "en", f"code {n}") for n in sizes for _ in range(n)]
+    rows += [(plain, "en", "news")] * 2000 + [(marked, "en", "news")]
+    measured = quality.measure(spark.createDataFrame(rows, "text string, lang string, source string"))
+    limits = quality.adaptive_limits(measured).checkpoint()
+    kept = quality.judge(measured, limits).where("kept").groupBy("source").count().collect()
+    assert dict(kept) == {"news": 2000} | {f"code {n}": n for n in sizes[1:]}
+    high = {r["_source"]: r["symbol_share_high"] for r in limits.collect()}
+    steps = [high[f"code {n + 1}"] - high[f"code {n}"] for n in sizes[1:-1]]
+    assert all(0 < step < 0.001 for step in steps)
+
+
 def test_language_of_held_out_documents(spark, medium):
     found = language.document_languages(spark, medium).where("held_out")
     docs = spark.read.parquet(os.path.join(medium, "documents.parquet")).select("doc_id", "lang")
