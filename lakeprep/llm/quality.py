@@ -25,7 +25,8 @@ MOST_REPEATED_PERCENT = 20
 # A limit lies this many interquartile ranges beyond the upper (or lower)
 # quartile of its group, and never closer to the quartile than the margin.
 FENCE_RANGES = 4.0
-MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.2, "word_length": 3.0}
+# The margin for lines keeps a text of three lines whose first and last are equal.
+MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.35, "word_length": 3.0}
 # The language's limits weigh as much as this many documents of the group.  With
 # 20 times as many, they move a limit on a share by less than the margin.
 LANGUAGE_WEIGHT = 5
@@ -100,34 +101,35 @@ def repeated_words(words: Column) -> Column:
     )
 
 
-def duplicate_lines(text: Column) -> Column:
-    """Lines with a word that equal an earlier line of the text."""
-    lines = F.filter(
+def lines_of(text: Column) -> Column:
+    """The lines of ``text`` that have a word."""
+    return F.filter(
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "",
     )
-    return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with word, symbol and repetition counts and ``base_failed``.
+    """``docs`` with word, line, symbol and repetition counts and ``base_failed``.
 
     A null or wordless text counts 0 everywhere and fails, having too few
     words.  Rows stay as they are; columns with the same names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    counted = docs.withColumn("_words", words_of(F.col("text"))).withColumns(
+    parts = {"_words": words_of(F.col("text")), "_lines": lines_of(F.col("text"))}
+    counted = docs.withColumns(parts).withColumns(
         {
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
             "n_symbols": (
                 F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))
             ).cast("long"),
-            "n_dup_lines": duplicate_lines(F.col("text")).cast("long"),
+            "n_lines": F.size("_lines").cast("long"),
+            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
         }
     )
-    return counted.drop("_words").withColumn(
+    return counted.drop(*parts).withColumn(
         "base_failed",
         (F.col("n_words") < LEAST_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")),
@@ -138,7 +140,7 @@ def _shares() -> dict[str, Column]:
     words = F.greatest(F.col("n_words"), F.lit(1))
     return {
         "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-        "dup_line_share": F.col("n_dup_lines") / words,
+        "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "word_length": F.col("word_chars") / words,
     }
 
@@ -217,7 +219,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict for every document."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     measured = _stored(measure(docs.select("doc_id", "text", "lang", "source")).drop("text"))
-    return judge(measured, adaptive_limits(measured)).drop("lang", "source")
+    return judge(measured, adaptive_limits(measured)).drop("lang", "source", "n_lines")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

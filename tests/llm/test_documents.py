@@ -61,6 +61,22 @@ def test_quality_limits_move_steadily_with_the_size_of_a_source(spark):
     assert all(0 < step < 0.001 for step in steps)
 
 
+def test_every_second_line_equal_is_too_much(spark):
+    def page(lines: list[str]) -> str:
+        return "\n".join(lines)
+
+    def prose(n: int) -> str:
+        return " ".join(f"w{n}x{k}" for k in range(10))
+
+    rows = [(i, page([prose(10 * i + k) for k in range(5)])) for i in range(50)]
+    rows += [(100, page([x for k in range(20) for x in ("read more about this", prose(k))]))]
+    rows += [(101, page(["A short title", prose(1), "A short title"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.withColumns({"lang": F.lit("en"), "source": F.lit("news")})
+    good = {r["doc_id"] for r in quality.keep_good_documents(docs).collect()}
+    assert good == {*range(50), 101}
+
+
 def test_language_of_held_out_documents(spark, medium):
     found = language.document_languages(spark, medium).where("held_out")
     docs = spark.read.parquet(os.path.join(medium, "documents.parquet")).select("doc_id", "lang")
