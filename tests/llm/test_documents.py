@@ -121,6 +121,20 @@ def test_near_copies_with_whole_and_split_neighbourhoods(documents, texts):
     assert {r["doc_id"] for r in kept.collect()} == {low for _, low in want.values()}
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    def text(word: str, n: int) -> str:
+        return " ".join(f"{word}{k}" for k in range(n))
+
+    # 80 of 100 shingles, then 79 of 80: the row without an id links the other two.
+    rows = [(1, text("a", 104)), (None, text("a", 84)), (3, text("a", 83))]
+    rows += [(None, text("b", 104)), (None, text("b", 84)), (None, text("b", 84))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    found = overlap_join.link_documents(docs).where("doc_id IS NOT NULL").collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 3: 1}
+    kept = [r["doc_id"] for r in overlap_join.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [1, None]
+
+
 def test_search_finds_partners_of_different_size():
     import numpy as np
 
