@@ -14,6 +14,7 @@ is skipped, and the others are scored.  The result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -237,16 +238,25 @@ def nearest_vectors(vectors: DataFrame, is_query: Column) -> DataFrame:
     """``query_id, rank, vec_id, score``: the five nearest other rows of each query row.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Vectors that are null, zero
-    or not finite, rows without an id, and vectors of another length than most
-    take no part.  Rows that repeat an id and vector count once.  Of equal
-    vectors only the six smallest ids can be among anyone's five nearest, so
-    only these are offered.
+    or not finite and rows without an id take no part.  Only vectors of equal
+    length can be compared, so each length is searched on its own.  Rows that
+    repeat an id and vector count once.
     """
     work_root(vectors.sparkSession)  # makes sure that there is a checkpoint folder
     good = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     good = good.select("vec_id", "embedding")
-    length = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    good = good.where(F.size("embedding") == (length["n"] if length else 0))
+    length = F.size("embedding")
+    lengths = [r["n"] for r in good.select(length.alias("n")).distinct().orderBy("n").collect()]
+    found = [_matches(good.where(length == n), is_query) for n in lengths or [0]]
+    return _nearest(reduce(DataFrame.union, found)).select("query_id", "rank", "vec_id", "score")
+
+
+def _matches(good: DataFrame, is_query: Column) -> DataFrame:
+    """Matches among vectors of one length, with the five nearest of each query.
+
+    Of equal vectors only the six smallest ids can be among anyone's five
+    nearest, so only these are offered.
+    """
     first = Window.partitionBy("embedding").orderBy("vec_id")
     offered = good.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= NEAREST + 1)
     rows = (
@@ -258,8 +268,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column) -> DataFrame:
         .checkpoint()
     )
     first_finds = _nearest(_along_curves(rows)).checkpoint()
-    found = first_finds.select("query_id", "vec_id", "score").union(_in_blocks(rows, first_finds))
-    return _nearest(found).select("query_id", "rank", "vec_id", "score")
+    return first_finds.select("query_id", "vec_id", "score").union(_in_blocks(rows, first_finds))
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:

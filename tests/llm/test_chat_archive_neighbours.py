@@ -90,3 +90,14 @@ def test_nearest_vectors_are_exact(spark):
             want[i, rank] = (j, round(scores[j], 9))
     assert got == want
     assert neighbours.nearest_vectors(frame.where("false"), F.lit(True)).count() == 0
+
+
+def test_every_vector_length_is_searched(spark):
+    def fan(first_id: int, n: int, rest: list[float]) -> list[tuple[int, list[float]]]:
+        return [(first_id + i, [1.0, i / 10, *rest]) for i in range(n)]
+
+    rows = fan(0, 20, []) + fan(100, 8, [0.0])
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest_vectors(frame, F.col("vec_id") % 100 == 0).collect()
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found}
+    assert got == {(q, k): q + k for q in (0, 100) for k in range(1, 6)}
