@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import sanitize_columns, snake_case_columns
 from lakeprep.operators.explore import count_by, preview
+from lakeprep.sinks import catalog
 from lakeprep.sinks.catalog import register_table
 from lakeprep.sinks.landing import land_raw
 from lakeprep.sinks.parquet import write_staged
@@ -148,6 +149,38 @@ def test_failed_registration_keeps_the_earlier_table(spark, scratch, monkeypatch
     assert spark.table("io_tests.kept").count() == 4
 
 
+def test_failed_exchange_brings_the_earlier_table_back(spark, scratch, monkeypatch):
+    spark.range(4).selectExpr("id", "id % 2 AS k").write.partitionBy("k").parquet(f"{scratch}/t")
+    register_table(spark, f"{scratch}/t", "io_tests", "exchanged")
+    before = {t.name for t in spark.catalog.listTables("io_tests")}
+    rename = catalog._rename
+
+    def fail_last(session, table, to):
+        if to.endswith("`exchanged`") and not table.endswith("_earlier`"):
+            raise RuntimeError("no exchange")
+        rename(session, table, to)
+
+    monkeypatch.setattr(catalog, "_rename", fail_last)
+    with pytest.raises(RuntimeError):
+        register_table(spark, f"{scratch}/t", "io_tests", "exchanged")
+    assert {t.name for t in spark.catalog.listTables("io_tests")} == before
+    assert spark.table("io_tests.exchanged").count() == 4
+
+
+def test_incompatible_types_and_managed_tables_are_not_registered(spark, scratch):
+    spark.range(4).selectExpr("id", "id % 2 AS k").write.partitionBy("k").parquet(f"{scratch}/t")
+    register_table(spark, f"{scratch}/t", "io_tests", "typed")
+    spark.range(2).selectExpr("string(id) AS id", "5 AS k").write.partitionBy("k").parquet(f"{scratch}/u")
+    spark.range(4).selectExpr("id", "id % 2 AS k").write.mode("append").partitionBy("k").parquet(f"{scratch}/u")
+    with pytest.raises(Exception, match="(?i)merge|type"):
+        register_table(spark, f"{scratch}/u", "io_tests", "typed")
+    assert spark.table("io_tests.typed").count() == 4
+    spark.range(3).write.mode("overwrite").saveAsTable("io_tests.managed")
+    with pytest.raises(ValueError):
+        register_table(spark, f"{scratch}/t", "io_tests", "managed")
+    assert spark.table("io_tests.managed").count() == 3
+
+
 def test_landing_shuffles_into_as_many_partitions_as_parts(spark, scratch):
     files = spark.createDataFrame([(1, "a.txt"), (2, "b.txt")], "file_id long, file_name string")
     lines = spark.range(22).selectExpr(
