@@ -8,6 +8,9 @@ shared anchors are then compared in full.
 
 Documents are ordered by ``doc_id``.  Rows with the same ``doc_id``, and rows
 without one, lose nothing to each other.  Windows are compared by 64-bit hashes.
+
+Hashes travel with the ``doc_id`` alone.  The texts are shuffled once, by
+``doc_id``, and both times that they meet hashes they are read from there.
 """
 
 from __future__ import annotations
@@ -31,9 +34,6 @@ ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 # Documents whose hashes a worker holds together.
 DOCUMENTS_AT_ONCE = 500
 
-KEY = ["doc_id", "_copy"]
-
-
 def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions on the cover, and the hashes of the anchors that begin there."""
     found = window_hashes(hashes, ANCHOR_WORDS)
@@ -45,33 +45,36 @@ def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
-def _hash_rows(docs: DataFrame, make, name: str) -> DataFrame:
-    """A row with the document's key for each hash that ``make(row)`` gives."""
+def _hash_rows(docs: DataFrame, make, columns: list[str], name: str) -> DataFrame:
+    """A row with the ``doc_id`` for each hash that ``make`` gives for a document's ``columns``."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
         for batch in batches:
             for begin in range(0, len(batch), DOCUMENTS_AT_ONCE):
                 part = batch.slice(begin, DOCUMENTS_AT_ONCE)
-                found = [make(row) for row in zip(*part.columns[2:])]
-                rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                keys = [part.column(i).take(pa.array(rows)) for i in range(2)]
-                values = np.concatenate([*found, np.zeros(0, np.uint64)])
-                yield pa.RecordBatch.from_arrays([*keys, _signed(values)], [*KEY, name])
+                numbered = part["doc_id"].is_valid().to_pylist()
+                rows = zip(numbered, *[part[c] for c in columns])
+                none = np.zeros(0, np.uint64)
+                found = [make(*row) if has_id else none for has_id, *row in rows]
+                owners = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                values = _signed(np.concatenate([*found, none]))
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(owners)), values], ["doc_id", name])
 
-    numbered = docs.where("doc_id IS NOT NULL")
-    return numbered.mapInArrow(expand, f"doc_id long, _copy long, {name} long")
+    return docs.mapInArrow(expand, f"doc_id long, {name} long")
 
 
-def _anchor_set(row: tuple) -> np.ndarray:
+def _anchor_set(text: pa.Scalar) -> np.ndarray:
     """Distinct anchors of a text; what it repeats itself is found when cutting."""
-    return np.unique(anchors(word_hashes(words_of(row[0].as_py())))[1])
+    return np.unique(anchors(word_hashes(words_of(text.as_py())))[1])
 
 
-def _windows_at_anchors(row: tuple) -> np.ndarray:
-    """Distinct hashes of the windows that hold one of the given anchors."""
-    hashes = word_hashes(words_of(row[0].as_py()))
-    shared = row[1].values.to_numpy().view(np.uint64)
+def _windows_at_anchors(text: pa.Scalar, own: pa.Scalar) -> np.ndarray:
+    """Distinct hashes of the windows that hold one of the given anchors, if there are any."""
+    if not own.is_valid:
+        return np.zeros(0, np.uint64)
+    hashes = word_hashes(words_of(text.as_py()))
+    shared = own.values.to_numpy().view(np.uint64)
     at, found = anchors(hashes)
     windows = window_hashes(hashes, WINDOW_WORDS)
     near = np.zeros(len(hashes) + 1, bool)
@@ -114,19 +117,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``text`` loses these words; ``n_words`` and ``n_removed`` are added (and
     replaced if there).  A null text stays null, with no words.
     """
-    keyed = docs.withColumn("_copy", F.xxhash64("text"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    # One struct, so that the columns' names can't clash with those added here.
+    rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("int")
+    keyed = docs.select("doc_id", "text", rest.alias("rest"))
     shared = (
-        in_runs(_hash_rows(keyed.select(*KEY, "text"), _anchor_set, "anchor"), "anchor", "doc_id")
-        .groupBy(*KEY)
-        .agg(F.collect_set("anchor").alias("anchors"))
+        in_runs(_hash_rows(docs.select("doc_id", "text"), _anchor_set, ["text"], "anchor"), "anchor", "doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set("anchor").alias("hashes"))
     )
-    near = keyed.join(shared, _same_key(keyed, shared))
-    near = near.select(*[keyed[c] for c in (*KEY, "text")], "anchors")
+    # Both joins take every column of every row, so that they share one shuffle of the texts.
+    near = keyed.join(shared, "doc_id", "left")
     seen = (
-        in_runs(_hash_rows(near, _windows_at_anchors, "window"), "window", "doc_id")
+        in_runs(_hash_rows(near, _windows_at_anchors, ["text", "hashes"], "window"), "window", "doc_id")
         .where("doc_id > first")
-        .groupBy(*KEY)
-        .agg(F.collect_set("window").alias("seen"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("window").alias("hashes"))
     )
 
     @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
@@ -142,16 +148,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             [pa.array(c, kind) for c, (_, kind) in zip(columns, kinds)], [k for k, _ in kinds]
         )
 
-    others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    return (
-        keyed.join(seen, _same_key(keyed, seen), "left")
-        .select(*[keyed[c] for c in others], cut(keyed["text"], "seen").alias("_cut"))
-        .select(*others, "_cut.*")
-    )
-
-
-def _same_key(a: DataFrame, b: DataFrame) -> F.Column:
-    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["_copy"] == b["_copy"])
+    cut_texts = keyed.join(seen, "doc_id", "left").select("doc_id", "rest", cut("text", "hashes").alias("cut"))
+    return cut_texts.select("doc_id", *(["rest.*"] if others else []), "cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
@@ -168,9 +166,8 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` follows the text where there is such a column.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("_row")))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("_row")))
     left = cut.where((F.col("n_removed") == 0) | (F.btrim("text") != ""))
-    row = F.col("_row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.char_length("text").cast("long"))
-    return left.select(row.alias("_row")).select("_row.*")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return left.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
