@@ -143,35 +143,54 @@ class BytePairs:
         return b"".join(map(self.token.__getitem__, ids))
 
 
+def _coder(vocabulary: str | None) -> BytePairs:
+    path = vocabulary or vocabulary_path(VOCABULARY)
+    return kept(("byte pairs", path), lambda: BytePairs(path))
+
+
+def _encoded(texts: pa.Array, coder: BytePairs) -> pa.ListArray:
+    ids = [i for part in portions(texts) for i in coder.encode(part)]
+    offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(arrays: pa.ListArray, coder: BytePairs) -> pa.Array:
+    offsets, ids = arrays.offsets.to_numpy(), arrays.values.to_numpy()
+    out = [coder.decode(ids[start:end].tolist()) for start, end in zip(offsets[:-1], offsets[1:])]
+    return pa.array(out, pa.binary(), mask=arrays.is_null().to_numpy(zero_copy_only=False))
+
+
 def encode_text(text: F.Column, vocabulary: str | None = None) -> F.Column:
     """Token ids of ``text`` (null: none) as an array of ints."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        path = vocabulary or vocabulary_path(VOCABULARY)
-        coder = kept(("byte pairs", path), lambda: BytePairs(path))
-        ids: list[bytes] = []
-        for part in portions(texts):
-            ids += coder.encode(part)
-        offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return pa.ListArray.from_arrays(pa.array(offsets), values)
+        return _encoded(texts, _coder(vocabulary))
 
     return encode(text)
 
 
+def round_trip(text: F.Column, vocabulary: str | None = None) -> F.Column:
+    """``ids`` of ``text`` (null: none) and the ``bytes`` that they decode to, as a struct.
+
+    Spark would encode twice if the ids were one column and decoded by another.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,bytes:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        coder = _coder(vocabulary)
+        ids = _encoded(texts, coder)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, coder)], ["ids", "bytes"])
+
+    return both(text)
+
+
 def decode_ids(ids: F.Column, vocabulary: str | None = None) -> F.Column:
     """The bytes that an array of token ids stands for (null stays null)."""
 
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        path = vocabulary or vocabulary_path(VOCABULARY)
-        coder = kept(("byte pairs", path), lambda: BytePairs(path))
-        offsets, ids = arrays.offsets.to_numpy(), arrays.values.to_numpy()
-        out = [
-            coder.decode(ids[start:end].tolist()) for start, end in zip(offsets[:-1], offsets[1:])
-        ]
-        return pa.array(out, pa.binary(), mask=arrays.is_null().to_numpy(zero_copy_only=False))
+        return _decoded(arrays, _coder(vocabulary))
 
     return decode(ids)
 
@@ -187,10 +206,15 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
 def document_encoding_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of what they decode to."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return encode_documents(docs).select(
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    return encoding_digests(docs)
+
+
+def encoding_digests(docs: DataFrame) -> DataFrame:
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` by ``doc_id``; a null text counts as empty."""
+    return docs.select("doc_id", round_trip(F.col("text")).alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("coded.bytes", 256).alias("decoded_sha256"),
     )

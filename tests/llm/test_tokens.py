@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -39,6 +40,20 @@ def test_ids_equal_the_library_and_decode_to_the_text(documents, texts):
         assert bytes(row["bytes"]) == (row["text"] or "").encode()
 
 
+def test_encoding_digests(documents, texts):
+    ranks = byte_pairs.read_ranks(os.path.join(FOLDER, byte_pairs.VOCABULARY))
+    library = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    want = {}
+    for i, text in texts:
+        ids = library.encode_ordinary(text or "")
+        raw = ",".join(map(str, ids)).encode(), (text or "").encode()
+        want[i] = len(ids), *(hashlib.sha256(r).hexdigest() for r in raw)
+    found = byte_pairs.encoding_digests(documents)
+    assert {r["doc_id"]: tuple(r)[1:] for r in found.collect()} == want
+
+
 def test_random_white_space_and_scripts():
     draw = random.Random(1)
     letters = "  \n\t\r\x0b\x1c\x1f\x85  'sStTdve,.!abé1²ß中😀ΣİA"
