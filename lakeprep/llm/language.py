@@ -7,7 +7,6 @@ probability of all of them.  A text's score is the product over its words.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ FOLDS = 5
 
 # An odd 64-bit multiplier for hashes of character sequences.
 _STEP = 0xD6E8FEB86659FD93
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def words_of(text: str | None) -> list[str]:

@@ -39,7 +39,8 @@ FIT_ROUNDS = 200
 PARTS = 64
 
 # Letters and then ASCII punctuation, which the vocabulary treats as two parts.
-_PLAIN_WORD = re.compile(r"([^\W\d_Σ]+)([!-&(-/:-@\[-`{-~]*)")
+# Lower case depends on what follows a Σ, and leaves a mark after the letter of an İ.
+_PLAIN_WORD = re.compile(r"([^\W\d_Σİ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordCoder:

@@ -34,6 +34,8 @@ def _texts() -> list[str | None]:
         "ab" * 3000,
         "a  b   c \n \n d<|endoftext|> e\x1cf g ",
         "same line\n" * 30,
+        "² ½ Ⅷ",
+        "GELİ. İ! ΟΔΟΣ.",
         *[text(draw.randrange(1, 200)) for _ in range(40)],
     ]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -87,8 +88,8 @@ def test_language_of_held_out_documents(spark, medium):
 def test_texts_without_letters_have_no_language(documents):
     rows = language.identify(documents, language.LanguageModel.fit(documents)).collect()
     for row in rows:
-        letters = re.search(r"[^\W\d_]", row["text"] or "")
-        assert (row["lang_pred"] == "und") == (letters is None)
+        letters = any(unicodedata.category(c).startswith("L") for c in row["text"] or "")
+        assert (row["lang_pred"] == "und") == (not letters)
         assert 0 <= row["score"] <= 1
     kept = language.keep_identified_documents(documents)
     assert kept.columns == documents.columns
@@ -157,6 +158,9 @@ def test_repeated_passages(documents, texts):
     rows = repeats.remove_repeats(documents).collect()
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], WORD.findall(r["text"] or "")) for r in rows}
     assert got == want
+    clashing = documents.withColumnsRenamed({"lang": "seen", "source": "anchors"}).withColumn("rest", F.lit(1))
+    assert repeats.remove_repeats(clashing).where("rest = 1").count() == len(texts)
+    assert set(repeats.keep_first_passages(clashing).columns) == set(clashing.columns)
     kept = repeats.keep_first_passages(documents)
     assert kept.columns == documents.columns
     assert kept.where("n_chars != char_length(text)").count() == 0
