@@ -123,7 +123,8 @@ def top_paid_occupations_by_state(staged: DataFrame, min_links: int = 30, top: i
     ).filter(F.col("n") >= min_links)
     w = Window.partitionBy("uf").orderBy(F.col("mean").desc(), F.col("cbo_ocupacao_2002").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-    return ranked.select("uf", F.col("rank").cast("int"), "cbo_ocupacao_2002", "n", "mean")
+    occupation = F.col("cbo_ocupacao_2002").cast("string").alias("cbo_ocupacao_2002")
+    return ranked.select("uf", F.col("rank").cast("int"), occupation, "n", "mean")
 
 
 def pay_band_consistency(staged: DataFrame) -> DataFrame:
@@ -158,8 +159,9 @@ def pay_outliers_by_occupation(staged: DataFrame, min_links: int = 20, k: float
     above = hist.join(q.select("cbo_ocupacao_2002", "fence"), "cbo_ocupacao_2002").groupBy(
         "cbo_ocupacao_2002"
     ).agg(F.sum(F.when(F.col(AVG_PAY) > F.col("fence"), F.col("freq")).otherwise(0)).alias("outliers"))
+    occupation = F.col("cbo_ocupacao_2002").cast("string").alias("cbo_ocupacao_2002")
     return q.join(above, "cbo_ocupacao_2002").select(
-        "cbo_ocupacao_2002", "n", "q1", "q3", "fence", F.col("outliers").cast("bigint")
+        occupation, "n", "q1", "q3", "fence", F.col("outliers").cast("bigint")
     )
 
 

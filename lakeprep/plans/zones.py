@@ -12,10 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.operators.columns import select_columns
 from lakeprep.operators.explore import count_by, preview
 from lakeprep.operators.joins import maybe_broadcast
 from lakeprep.plans.ingest import (
     IngestSpec,
+    check_state_source,
     derive_schema,
     ingest_mapped_job,
     landed_sample,
@@ -147,7 +149,9 @@ def preview_rows(staged_df: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("vl_remun_dezembro_nom").desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in PREVIEW_COLUMNS[:-1]
     ]
-    return preview(staged_df.select(*PREVIEW_COLUMNS), n, order)
+    first = preview(select_columns(staged_df, *PREVIEW_COLUMNS), n, order)
+    # The occupation is text in some deliveries and a number in others.
+    return first.withColumn("cbo_ocupacao_2002", F.col("cbo_ocupacao_2002").cast("string"))
 
 
 def preview_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +223,7 @@ def restage_states_dynamic(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = raw_records(spark, raw_dir, manifest)
     _, sample_name = landed_sample(manifest.filter(F.col("file_id") != latest["file_id"]))
     schema = derive_schema(spark, raw_dir, manifest, sample_name, EMPLOYMENT_2020)
+    check_state_source(schema, EMPLOYMENT_2020)
     is_d = F.col("delivery") == latest["file_name"]
     first = stage_records(records.filter(~is_d), schema, EMPLOYMENT_2020)
     write_staged(first, path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.plans.audits import LATE_AFTER_HOURS, data_lines, lag_hours
 from lakeprep.plans.incremental import DeliveryStore
+from lakeprep.plans.ingest import check_state_source
 from lakeprep.sources.deliveries import LISTING_COLUMNS, Tables, is_data_file
 from lakeprep.workspace import new_work_dir
 
@@ -45,20 +46,31 @@ LISTING_SCHEMA = (
 )
 
 
+def _deepest(spark: SparkSession, folder: str, name: str) -> int:
+    """A number of folder levels below ``folder`` that no listing lies deeper than.
+
+    Lists the files; their content is not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    above = F.substring_index("path", f"/{name}", 1)
+    return files.where(F.contains("path", F.lit(f"/{name}"))).agg(F.max(F.size(F.split(above, "/")))).first()[0] or 0
+
+
 def listing_stream(
     spark: SparkSession, folder: str, name: str = "source_files.parquet", files_per_batch: int = 1
 ) -> DataFrame:
-    """The listings called ``name`` in ``folder`` or up to two levels below, as a stream of rows.
+    """The listings called ``name`` in ``folder`` or anywhere below it, as a stream of rows.
 
     A listing is a file or a folder of part files.  New ones are picked up by
     the next run; files already processed are remembered in the
     checkpoint.
     """
+    levels = ["*/" * n + name for n in range(_deepest(spark, folder, name) + 1)]
     return (
         spark.readStream.schema(LISTING_SCHEMA)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/{{{name},*/{name},*/*/{name}}}")
+        .parquet(f"{folder.rstrip('/')}/{{{','.join(levels)}}}")
         .select(*LISTING_COLUMNS)
     )
 
@@ -255,4 +267,5 @@ def stream_running_links_by_state(
     """Running staged links per state, re-emitted after every micro-batch; the latest counts."""
     root = root or new_work_dir(spark, "stream-states")
     store = stream_into_store(spark, tables_dir, root, counts=True)
+    check_state_source(store.schema(), store.spec)
     return store.per_state()

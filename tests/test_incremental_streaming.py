@@ -72,8 +72,9 @@ def arrivals(folder):
     early, late = listing.iloc[:half], listing.iloc[half - 1:]
 
     def drop(part, name):
-        os.makedirs(os.path.join(root, "arrivals", name))
-        part.to_parquet(os.path.join(root, "arrivals", name, "source_files.parquet"), index=False)
+        own = os.path.join(root, "arrivals", "by", "day", name)
+        os.makedirs(own)
+        part.to_parquet(os.path.join(own, "source_files.parquet"), index=False)
 
     return root, lambda: drop(early, "1"), lambda: drop(late, "2")
 
