@@ -282,7 +282,8 @@ def prove(leaves: DataFrame) -> DataFrame:
     rows = kept.select(
         F.col("source").alias("tree"), "doc_id", F.col("leaf").alias("digest"), F.struct("*").alias("row")
     )
-    nodes = numbered(rows, "tree", ["doc_id", "digest"]).drop("doc_id").checkpoint()
+    # Finding the ranges reads the rows once more, which should not hash the texts again.
+    nodes = numbered(rows.checkpoint(), "tree", ["doc_id", "digest"]).drop("doc_id").checkpoint()
     found = _proven_below(nodes, _below_root)
     return found.select("node.row.*", "given.subroot", "given.root", "proof")
 
