@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeprep.llm.portions import portions
-from lakeprep.llm.worker import kept, vocabulary_path
+from lakeprep.llm.worker import forget, kept, vocabulary_path
 from lakeprep.workspace import work_root
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 DOCUMENT_END = 1
 WORD_END = "</w>"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+# Characters that a worker encodes together.
+CHARS_AT_ONCE = 1_000_000
 PARTS_AT_ONCE = 50
 
 # Patterns hold one length of each kind that occurs, one or two typical
@@ -108,11 +110,12 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = vocabulary or vocabulary_path(VOCABULARY)
+        forget(but=("words", path))
         coder = kept(("words", path), lambda: WordCoder(path))
         end = np.array([DOCUMENT_END], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            encoded = (ids for part in portions(batch["text"]) for ids in coder.encode(part))
+            encoded = (ids for part in portions(batch["text"], CHARS_AT_ONCE) for ids in coder.encode(part))
             for doc_id, own_ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids = own_ids + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):

@@ -7,6 +7,8 @@ import sys
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR`` of this process."""
@@ -25,9 +27,12 @@ def kept(key: tuple, make: Callable[[], Any]) -> Any:
     return store[key]
 
 
-def forget() -> None:
-    """Frees what earlier tasks kept in this process, to make room for work that keeps nothing."""
-    sys.__dict__.pop("_lakeprep_kept", None)
+def forget(but: tuple | None = None) -> None:
+    """Frees what earlier tasks kept in this process, except for the key ``but``, to make room."""
+    store = sys.__dict__.setdefault("_lakeprep_kept", {})
+    for key in store.keys() - {but}:
+        del store[key]
+    pa.default_memory_pool().release_unused()
 
 
 class Memo(dict):
