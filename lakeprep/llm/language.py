@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from lakeprep.llm.hash_table import HashTable
 from lakeprep.llm.portions import portions
-from lakeprep.llm.worker import kept, vocabulary_path
+from lakeprep.llm.worker import forget, kept, vocabulary_path
 
 VOCABULARY = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 WORD_START = "▁"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
+# Characters of which a worker holds the words together.
+CHARS_AT_ONCE = 1_000_000
 WORDS_AT_ONCE = 20_000
 SMOOTHING = 0.1
 FOLDS = 5
@@ -111,9 +113,9 @@ def piece_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         documents: Counter = Counter()
         for batch in batches:
             words: dict[str, Counter] = {}
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 documents[lang] += 1
-                words.setdefault(lang, Counter()).update(words_of(text))
+                words.setdefault(lang, Counter()).update(words_of(text.as_py()))
             for lang, counted in words.items():
                 total = totals.setdefault(lang, np.zeros(pieces.size))
                 for group in _by_length([WORD_START + w for w in counted]):
@@ -209,15 +211,14 @@ def identify(docs: DataFrame, model: LanguageModel, vocabulary: str | None = Non
     replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    label = uuid.uuid4().hex
+    label = ("language scorer", uuid.uuid4().hex)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        scorer = kept(
-            ("language scorer", label), lambda: _Scorer(shared.value, _pieces(vocabulary))
-        )
+        forget(but=label)
+        scorer = kept(label, lambda: _Scorer(shared.value, _pieces(vocabulary)))
         out = []
-        for part in portions(texts):
+        for part in portions(texts, CHARS_AT_ONCE):
             words = [words_of(t) for t in part]
             if scorer.model.langs:
                 scorer.learn({w for found in words for w in found})
