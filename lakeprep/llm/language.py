@@ -26,7 +26,7 @@ from lakeprep.llm.worker import forget, kept, vocabulary_path
 VOCABULARY = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 WORD_START = "▁"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 # Characters of which a worker holds the words together.
 CHARS_AT_ONCE = 1_000_000
 WORDS_AT_ONCE = 20_000
