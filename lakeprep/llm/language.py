@@ -8,7 +8,7 @@ probability of all of them.  A text's score is the product over its words.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -32,6 +32,7 @@ CHARS_AT_ONCE = 1_000_000
 WORDS_AT_ONCE = 20_000
 SMOOTHING = 0.1
 FOLDS = 5
+RESCALED_EVERY = 8
 
 # An odd 64-bit multiplier for hashes of character sequences.
 _STEP = 0xD6E8FEB86659FD93
@@ -43,13 +44,14 @@ def words_of(text: str | None) -> list[str]:
     return _LETTERS.findall(text.lower()) if text else []
 
 
-def _prefix_hashes(words: list[str]) -> list[np.ndarray]:
+def _prefix_hashes(words: list[str]) -> Iterator[np.ndarray]:
     """For words of one length: hashes of their first 0, 1, 2... characters."""
     codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
-    hashes = [np.zeros(len(words), np.uint64)]
+    hashes = np.zeros(len(words), np.uint64)
+    yield hashes
     for column in codes.T:
-        hashes.append(hashes[-1] * np.uint64(_STEP) + column)
-    return hashes
+        hashes = hashes * np.uint64(_STEP) + column
+        yield hashes
 
 
 class Pieces:
@@ -67,7 +69,8 @@ class Pieces:
         self.longest = max(map(len, ids))
         hashes = np.zeros(len(ids), np.uint64)
         for i, name in enumerate(ids):
-            hashes[i] = _prefix_hashes([name])[-1][0]
+            *_, whole = _prefix_hashes([name])
+            hashes[i] = whole[0]
         self.table = HashTable(hashes.view(np.int64), np.array(list(ids.values()), np.int32), -1)
 
     def within(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -76,14 +79,15 @@ class Pieces:
         Yields start, end, the places in ``words`` of those with a piece there,
         and the pieces.  Pieces are told apart by 64-bit hashes.
         """
-        before = _prefix_hashes(words)
+        before: deque[np.ndarray] = deque(maxlen=self.longest)
         powers = [np.uint64(pow(_STEP, n, 2**64)) for n in range(self.longest + 1)]
-        for end in range(1, len(before)):
-            for start in range(max(0, end - self.longest), end):
-                hashes = before[end] - before[start] * powers[end - start]
+        for end, upto in enumerate(_prefix_hashes(words)):
+            for start in range(end - len(before), end):
+                hashes = upto - before[start - end] * powers[end - start]
                 found = self.table.get(hashes.view(np.int64))
                 (at,) = np.nonzero(found >= 0)
                 yield start, end, at, found[at]
+            before.append(upto)
 
 
 def _pieces(vocabulary: str | None) -> Pieces:
@@ -120,9 +124,8 @@ def piece_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 total = totals.setdefault(lang, np.zeros(pieces.size))
                 for group in _by_length([WORD_START + w for w in counted]):
                     times = np.array([counted[w[1:]] for w in group], float)
-                    _, _, places, ids = zip(*pieces.within(group))
-                    weights = times[np.concatenate(places)]
-                    total += np.bincount(np.concatenate(ids), weights, pieces.size)
+                    for _, _, at, ids in pieces.within(group):
+                        np.add.at(total, ids, times[at])
         for lang, total in totals.items():
             (seen,) = np.nonzero(total)
             rows = {"lang": [lang] * (len(seen) + 1), "piece": [None, *seen.tolist()]}
@@ -167,23 +170,33 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel, pieces: Pieces):
         self.model, self.pieces = model, pieces
-        self.unknown = model.pieces.min(0, initial=0)
+        self.chances = np.exp(model.pieces.T, dtype=np.float64, order="C")
+        self.unknown = self.chances.min(1, initial=1, keepdims=True)
         self.row: dict[str, int] = {}
         self.scores = np.zeros((0, len(model.langs)), np.float32)
 
     def forward(self, words: list[str]) -> np.ndarray:
-        """For words of one length: the log of the summed probability of all segmentations."""
-        shape = len(words), len(self.model.langs)
-        reached = [np.zeros(shape, np.float32)]
+        """For words of one length: the log of the summed probability of all segmentations.
+
+        Only the ends that a piece can reach back to are held.  Now and then they are
+        divided by the newest, so that no probability gets too small for a double.
+        """
+        shape = len(self.model.langs), len(words)
+        reached = deque([np.ones(shape)], self.pieces.longest)
+        divided = np.zeros(shape)
         for end, found in groupby(self.pieces.within(words), lambda piece: piece[1]):
-            total = np.full(shape, -np.inf, np.float32)
+            total = np.zeros(shape)
             for start, _, at, ids in found:
-                total[at] = np.logaddexp(total[at], reached[start][at] + self.model.pieces[ids])
+                so_far = reached[start - end].take(at, axis=1)
+                total[:, at] += so_far * self.chances.take(ids, axis=1)
             # A letter that no piece holds counts as the rarest piece.
-            stuck = np.isneginf(total[:, 0])
-            total[stuck] = reached[end - 1][stuck] + self.unknown
+            stuck = total[0] == 0
+            total[:, stuck] = reached[-1][:, stuck] * self.unknown
             reached.append(total)
-        return reached[-1]
+            if end % RESCALED_EVERY == 0:
+                divided += np.log(total)
+                reached = deque([r / total for r in reached], self.pieces.longest)
+        return (divided + np.log(reached[-1])).astype(np.float32).T
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.row]
