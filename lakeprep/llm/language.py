@@ -216,8 +216,10 @@ class _Scorer:
         return self.model.langs[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def identify(docs: DataFrame, model: LanguageModel, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the text alone.
+def identify(
+    docs: DataFrame, model: LanguageModel, vocabulary: str | None = None, text: str = "text"
+) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the column ``text`` alone.
 
     A text that is null or has no letter, or a model without languages, gives
     ``und`` with score 0.  Rows stay as they are; columns with those names are
@@ -244,7 +246,7 @@ def identify(docs: DataFrame, model: LanguageModel, vocabulary: str | None = Non
         )
 
     return (
-        docs.withColumn("_found", predict("text"))
+        docs.withColumn("_found", predict(text))
         .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")})
         .drop("_found")
     )
@@ -264,11 +266,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_identified_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a known language, with ``lang`` filled in.
+    """The rows of ``docs`` whose text has a letter, with ``lang`` filled in.
 
-    Texts without a letter go.  A missing ``lang`` becomes the predicted one.
+    A missing ``lang`` becomes the predicted one: of the languages that other
+    rows name, the most probable, even if the text is in none of them.
     """
-    own = docs.select(F.struct("*").alias("_row"), "text")
-    found = identify(own, LanguageModel.fit(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    own = docs.select(F.struct("*").alias("_row"))
+    found = identify(own, LanguageModel.fit(docs), text="_row.text")
+    found = found.where(F.col("lang_pred") != UNDETERMINED)
     lang = F.coalesce("_row.lang", "lang_pred")
     return found.select(F.col("_row").withField("lang", lang).alias("_row")).select("_row.*")
