@@ -26,7 +26,7 @@ from lakeprep.llm.worker import forget, kept, vocabulary_path
 VOCABULARY = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 WORD_START = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 # Characters of which a worker holds the words together.
 CHARS_AT_ONCE = 1_000_000
 WORDS_AT_ONCE = 20_000
@@ -199,9 +199,15 @@ class _Scorer:
         return (divided + np.log(reached[-1])).astype(np.float32).T
 
     def learn(self, words: set[str]) -> None:
+        """Scores the new ones of ``words``; when full, forgets all others first.
+
+        Frequent words are in nearly every portion of text, so they stay.
+        """
         new = [w for w in words if w not in self.row]
         if len(self.row) + len(new) > CACHED_WORDS:
-            self.row, self.scores, new = {}, self.scores[:0], list(words)
+            again = [w for w in words if w in self.row]
+            self.scores = self.scores[[self.row[w] for w in again]]
+            self.row = dict(zip(again, range(len(again))))
         parts = [self.scores]
         for group in _by_length(new):
             self.row.update(zip(group, range(len(self.row), len(self.row) + len(group))))
