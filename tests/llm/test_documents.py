@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import re
 import unicodedata
 from collections import Counter
 
+import numpy as np
+import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from lakeprep.llm import language, overlap_join, quality, repeats
+from lakeprep.llm.worker import vocabulary_path
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -85,6 +91,43 @@ def test_language_of_held_out_documents(spark, medium):
     assert right.where("lang = lang_pred").count() >= 0.98 * right.count()
 
 
+def _summed(word: str, chances: dict[str, float], rarest: float) -> float:
+    """The probability of all segmentations, from every way to place cuts."""
+    total = 0.0
+    for cuts in itertools.product([False, True], repeat=len(word) - 1):
+        ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(word)]
+        parts = [word[a:b] for a, b in zip([0, *ends], ends)]
+        total += math.prod(chances.get(part, 0.0) for part in parts)
+    return total or rarest * _summed(word[:-1], chances, rarest)
+
+
+def test_words_score_by_all_their_segmentations(monkeypatch):
+    pieces = language._pieces(None)
+    model = sentencepiece.SentencePieceProcessor(
+        model_file=vocabulary_path(language.VOCABULARY)
+    )
+    draw = np.random.default_rng(3)
+    logs = np.log(draw.uniform(1e-6, 1e-3, (pieces.size, 2))).astype(np.float32)
+    scorer = language._Scorer(language.LanguageModel(["a", "b"], logs, np.zeros(2)), pieces)
+    words = ["the", "sprachen", "élan", "segmentation", "aaaaaaaaaaaa"]
+    names = {
+        model.id_to_piece(i): i
+        for i in range(pieces.size)
+        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
+    }
+    monkeypatch.setattr(language, "CACHED_WORDS", 3)  # forgets between portions
+    for portion in (words[:3], words[2:], words):
+        scorer.learn(set(portion))
+        for word in portion:
+            for at in range(2):
+                chances = {name: math.exp(logs[i, at]) for name, i in names.items()}
+                expected = _summed(language.WORD_START + word, chances, math.exp(logs[:, at].min()))
+                assert scorer.scores[scorer.row[word]][at] == pytest.approx(math.log(expected), rel=1e-5)
+    # A very long word keeps its logarithm, though its probability is below any double.
+    long, longer = scorer.forward(["ab" * 4000, "ab" * 4000])[0], scorer.forward(["ab" * 8000])[0]
+    assert np.isfinite(longer).all() and longer == pytest.approx(2 * long, rel=1e-3)
+
+
 def test_texts_without_letters_have_no_language(documents):
     rows = language.identify(documents, language.LanguageModel.fit(documents)).collect()
     for row in rows:
