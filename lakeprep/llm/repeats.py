@@ -126,7 +126,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("hashes"))
     )
-    # Both joins take every column of every row, so that they share one shuffle of the texts.
+    # Both joins feed a step that takes every column of every row, so that they
+    # share one shuffle of the texts whatever columns are read later.
     near = keyed.join(shared, "doc_id", "left")
     seen = (
         in_runs(_hash_rows(near, _windows_at_anchors, ["text", "hashes"], "window"), "window", "doc_id")
@@ -135,21 +136,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set("window").alias("hashes"))
     )
 
-    @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
-    def cut(column: pa.Array, hashes: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         none = np.zeros(0, np.uint64)
-        rows = []
-        for text, own in zip(column, hashes):
-            known = own.values.to_numpy().view(np.uint64) if own.is_valid else none
-            rows.append(_without(text.as_py(), known) if text.is_valid else (None, 0, 0))
-        kinds = [("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]
-        columns = zip(*rows) if rows else ([], [], [])
-        return pa.StructArray.from_arrays(
-            [pa.array(c, kind) for c, (_, kind) in zip(columns, kinds)], [k for k, _ in kinds]
-        )
-
-    cut_texts = keyed.join(seen, "doc_id", "left").select("doc_id", "rest", cut("text", "hashes").alias("cut"))
-    return cut_texts.select("doc_id", *(["rest.*"] if others else []), "cut.*")
+        for batch in batches:
+            for begin in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part = batch.slice(begin, DOCUMENTS_AT_ONCE)
+                rows = []
+                for text, own in zip(part["text"], part["hashes"]):
+                    known = own.values.to_numpy().view(np.uint64) if own.is_valid else none
+                    rows.append(_without(text.as_py(), known) if text.is_valid else (None, 0, 0))
+                left, n_words, n_removed = zip(*rows)
+                columns = {
+                    "doc_id": part["doc_id"],
+                    "rest": part["rest"],
+                    "text": pa.array(left, pa.string()),
+                    "n_words": pa.array(n_words, pa.int64()),
+                    "n_removed": pa.array(n_removed, pa.int64()),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    schema = keyed.select("doc_id", "rest", "text").schema.add("n_words", "long").add("n_removed", "long")
+    cut_texts = keyed.join(seen, "doc_id", "left").mapInArrow(cut, schema)
+    return cut_texts.select("doc_id", *(["rest.*"] if others else []), "text", "n_words", "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

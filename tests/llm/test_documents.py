@@ -209,6 +209,22 @@ def test_repeated_passages(documents, texts):
     assert kept.where("n_chars != char_length(text)").count() == 0
 
 
+def test_texts_are_shuffled_once_whatever_columns_are_read(spark, documents, tmp_path, capsys):
+    documents.write.parquet(str(tmp_path / "documents"))
+    stored = spark.read.parquet(str(tmp_path / "documents"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for result in (repeats.keep_first_passages(stored), repeats.remove_repeats(stored).select("text")):
+            result.explain()
+            assert capsys.readouterr().out.count("ReusedExchange") == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_every_pair_of_places_shares_an_anchor():
     cover, period = set(repeats.COVER), repeats.PERIOD
     for a in range(period):
