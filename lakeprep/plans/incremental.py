@@ -3,16 +3,16 @@
 A :class:`DeliveryStore` only ever adds folders:
 
 * ``raw/<attempt>/`` -- the files that one attempt landed;
-* ``rows/run=<run>/delivery_id=<file_id>/ano=<y>/uf=<s>/`` -- staged rows;
+* ``rows/run=<run>/ano=<y>/uf=<s>/`` -- staged rows, each with its ``delivery_id``;
 * ``_schema/<name>/`` -- column names and types, from the smallest visible delivery;
 * ``_log/entry=<n>/`` -- which deliveries count, with their row counts, and the
   folders that hold their files, rows and schema.
 
 A log entry is written last and never changed, so an attempt that stops
 half-way leaves folders that nothing refers to, and the next one starts afresh.
-When a smaller delivery arrives late and the schema changes, the visible
-deliveries are staged again into new folders, and one log entry of the next
-*generation* switches to all of them at once.
+When a smaller delivery arrives late, one log entry of the next *generation*
+switches all visible deliveries to its schema at once.  Only if that schema has
+other columns or types are they staged again, into new folders.
 
 The visible table holds, per file name, the rows of its newest logged delivery
 (latest ``delivered_at``, then larger ``file_id``).  A store has one writer at
@@ -129,9 +129,8 @@ class DeliveryStore:
         keyed = maybe_broadcast(keep.select("delivery", F.col("file_id").alias("delivery_id")))
         records = raw_records(self.spark, raw_dir, manifest, self.spec.dialect).join(keyed, "delivery")
         rows = stage_records(records, self.schema(schema), self.spec, carry=["delivery_id"])
-        folders = ["delivery_id", *self.spec.partition_by]
-        path = f"{self.rows_dir}/run={run}"
-        rows.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+        # Deliveries share files, so that their number doesn't set the number of files.
+        write_staged(rows, f"{self.rows_dir}/run={run}", self.spec.partition_by)
         written = self._rows(schema).where(F.col("run") == run)
         per_state = written.groupBy("delivery_id", "uf").agg(F.count(F.lit(1)).alias("n"))
         counts = per_state.groupBy(F.col("delivery_id").alias("file_id")).agg(
@@ -159,6 +158,11 @@ class DeliveryStore:
         if first is None or first["file_id"] == self._schema_rows(first["schema"])[0]["sample_id"]:
             return
         schema = self._new_schema(first["raw"], first["file_name"], first["file_id"])
+        new, old = self.schema(schema), self.schema(first["schema"])
+        if (new.names, new.types) == (old.names, old.types):
+            changes = {"schema": F.lit(schema), "generation": F.lit(first["generation"] + 1)}
+            self._commit(visible.drop("applied").withColumns(changes))
+            return
         staged = None
         for landed in visible.select("raw").distinct().collect():
             own = visible.where(F.col("raw") == landed["raw"])
@@ -213,8 +217,8 @@ class DeliveryStore:
         data = schema_of(names, types)
         fields = list(data.fields) + [
             T.StructField("file_name", T.StringType(), True),
-            T.StructField("run", T.StringType(), True),
             T.StructField("delivery_id", T.LongType(), True),
+            T.StructField("run", T.StringType(), True),
         ] + [T.StructField(k, T.IntegerType(), True) for k in self.spec.partition_by]
         typed = T.StructType(fields)
         converted = {n: T.IntegerType() for n in self.spec.lenient_int_columns}

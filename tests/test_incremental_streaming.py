@@ -186,3 +186,28 @@ def test_listing_may_be_a_folder_of_part_files(spark, folder, tmp_path):
     listing.repartition(3).write.parquet(str(tmp_path / "source_files.parquet"))
     rows = streams.stream_dedupe_listing(spark, str(tmp_path))
     assert rows.count() == listing.select("file_id").distinct().count() > 0
+
+
+def test_store_shares_files_and_keeps_rows_when_the_schema_stays(spark, folder, tmp_path):
+    """Two copies of one delivery, made up for the test; the smaller id arrives last."""
+    tables = Tables(spark, folder)
+    one = tables.source_files.where(F.col("file_name").endswith(".txt.gz")).orderBy("file_id").limit(1)
+    known = one.first()["file_id"]
+    lines = tables.source_lines.where(F.col("file_id") == known)
+    smaller = one.withColumns({"file_id": F.lit(known - 1), "file_name": F.lit("copy.txt.gz")})
+    both = lines.union(lines.withColumn("file_id", F.lit(known - 1)))
+    store = incremental.DeliveryStore(spark, str(tmp_path / "store"))
+    store.apply(one, both)
+    store.apply(smaller, both)
+    assert len(os.listdir(tmp_path / "store" / "rows")) == 2  # a run for each, and none again
+    assert store._schema_rows(store._schema_name())[0]["sample_id"] == known - 1
+    assert store.apply(smaller, both) == 0
+    counts = [r["n"] for r in store.per_file().collect()]
+    assert len(counts) == 2 and counts[0] == counts[1] > 0
+    assert store.table().count() == sum(counts)
+
+    together = incremental.DeliveryStore(spark, str(tmp_path / "together"))
+    together.apply(one.union(smaller), both)
+    (run,) = (tmp_path / "together" / "rows").iterdir()
+    states = together.per_state().count()
+    assert len(list(run.rglob("*.parquet"))) == states
