@@ -57,19 +57,20 @@ def _deepest(spark: SparkSession, folder: str, name: str) -> int:
 
 
 def listing_stream(
-    spark: SparkSession, folder: str, name: str = "source_files.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, name: str = "source_files.parquet", batch_bytes: int = 256 << 20
 ) -> DataFrame:
     """The listings called ``name`` in ``folder`` or anywhere below it, as a stream of rows.
 
     A listing is a file or a folder of part files.  New ones are picked up by
     the next run; files already processed are remembered in the
-    checkpoint.
+    checkpoint.  A batch takes files of up to ``batch_bytes`` together, since each
+    batch costs the same however few rows it has.
     """
     levels = ["*/" * n + name for n in range(_deepest(spark, folder, name) + 1)]
     return (
         spark.readStream.schema(LISTING_SCHEMA)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{{{','.join(levels)}}}")
         .select(*LISTING_COLUMNS)
     )

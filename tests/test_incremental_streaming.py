@@ -188,6 +188,13 @@ def test_listing_may_be_a_folder_of_part_files(spark, folder, tmp_path):
     assert rows.count() == listing.select("file_id").distinct().count() > 0
 
 
+def test_many_listing_files_are_one_batch(spark, folder, tmp_path):
+    listing = spark.read.parquet(os.path.join(folder, "source_files.parquet"))
+    listing.repartition(4).write.parquet(str(tmp_path / "tables" / "source_files.parquet"))
+    streams.stream_latest_delivery_per_file(spark, str(tmp_path / "tables"), str(tmp_path / "run"))
+    assert [f for f in os.listdir(tmp_path / "run" / "_checkpoint" / "commits") if f.isdigit()] == ["0"]
+
+
 def test_store_shares_files_and_keeps_rows_when_the_schema_stays(spark, folder, tmp_path):
     """Two copies of one delivery, made up for the test; the smaller id arrives last."""
     tables = Tables(spark, folder)
