@@ -13,7 +13,7 @@ from lakeprep.functions.names import sanitize_columns, snake_case_columns
 from lakeprep.operators.explore import count_by, preview
 from lakeprep.sinks import catalog
 from lakeprep.sinks.catalog import register_table
-from lakeprep.sinks.landing import land_raw
+from lakeprep.sinks.landing import choose_part_lines, land_raw
 from lakeprep.sinks.parquet import write_staged
 from lakeprep.sources.delimited import Dialect, read_delimited, with_source_file
 from lakeprep.sources.staged import read_staged
@@ -198,3 +198,18 @@ def test_landing_shuffles_into_as_many_partitions_as_parts(spark, scratch):
         manifest = land_raw(files, lines, f"{scratch}/raw", part_lines=3)
     assert asked == [(8, "delivery", "part")]
     assert {r.parts for r in manifest.collect()} == {4}
+
+
+def test_parts_of_large_deliveries_fit_in_memory():
+    assert choose_part_lines(70_000_000, 12) == 250_000
+    assert choose_part_lines(1_000, 12) == 10_000
+
+
+def test_landed_header_is_the_first_line_whatever_its_number(spark, scratch):
+    files = spark.createDataFrame([(1, "a.txt"), (2, "b.txt")], "file_id long, file_name string")
+    lines = spark.createDataFrame(
+        [(1, 0, b"a;b"), (1, 1, b"1;2"), (2, 4, b"0;0"), (2, 3, b"c;d")],
+        "file_id long, line_no int, line binary",
+    )
+    manifest = land_raw(files, lines, f"{scratch}/raw")
+    assert {r.delivery: bytes(r.header) for r in manifest.collect()} == {"a.txt": b"a;b", "b.txt": b"c;d"}
