@@ -15,7 +15,7 @@ from lakeprep.sinks import catalog
 from lakeprep.sinks.catalog import register_table
 from lakeprep.sinks.landing import choose_part_lines, land_raw
 from lakeprep.sinks.parquet import write_staged
-from lakeprep.sources.delimited import Dialect, read_delimited, with_source_file
+from lakeprep.sources.delimited import Dialect, infer_types, read_delimited, with_source_file
 from lakeprep.sources.staged import read_staged
 
 
@@ -213,3 +213,8 @@ def test_landed_header_is_the_first_line_whatever_its_number(spark, scratch):
     )
     manifest = land_raw(files, lines, f"{scratch}/raw")
     assert {r.delivery: bytes(r.header) for r in manifest.collect()} == {"a.txt": b"a;b", "b.txt": b"c;d"}
+
+
+def test_inference_skips_columns_and_keeps_space_in_quotes(spark):
+    rows = spark.createDataFrame([('7;" 7";7;+3000000000',), ("-1;8;8;1",)], "value string")
+    assert infer_types(rows, 4, skip=[2]) == ["int", "string", "string", "bigint"]
