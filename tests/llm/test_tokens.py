@@ -99,3 +99,16 @@ def test_empty_tables(no_documents):
     assert token_counts.count_tokens(no_documents).count() == 0
     assert byte_pairs.encode_documents(no_documents).count() == 0
     assert packing.pack_documents(no_documents).count() == 0
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    coder = packing.WordCoder(os.path.join(FOLDER, packing.VOCABULARY))
+    asked = []
+    coder._encode_parts = lambda parts: asked.extend(parts) or [b""] * len(parts)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Made-up words, more than a cache of 200,000 holds.
+    words = [a + b + c + d for a in letters[:13] for b in letters for c in letters for d in letters]
+    for _ in range(2):
+        for start in range(0, len(words), 10_000):
+            coder.encode([" ".join(words[start : start + 10_000])])
+    assert len(asked) == len(words)
