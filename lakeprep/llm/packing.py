@@ -28,7 +28,7 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 DOCUMENT_END = 1
 WORD_END = "</w>"
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_200_000
 # Characters that a worker encodes together.
 CHARS_AT_ONCE = 1_000_000
 PARTS_AT_ONCE = 50
