@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import re
+import time
 import unicodedata
 from collections import Counter
 
@@ -180,14 +181,21 @@ def test_near_copies_without_ids_are_linked(spark):
 
 
 def test_search_finds_partners_of_different_size():
-    import numpy as np
-
     base = np.arange(100, dtype=np.uint64)
     sets = [base, base[:80], base[:79], np.arange(500, 600, dtype=np.uint64)]
     links = {frozenset(pair) for pair in overlap_join.search_links(sets)}
     assert links == {frozenset((0, 1)), frozenset((1, 2))}  # 80 of 100 and 79 of 80
 
 
+def test_search_among_many_sets_with_common_shingles():
+    common = np.arange(300, dtype=np.uint64)
+    sets = [np.concatenate([common, 1000 * i + common[:100]]).astype(np.uint64) for i in range(1, 1001)]
+    sets.append(sets[0][:-1])
+    began = time.process_time()
+    assert [set(pair) for pair in overlap_join.search_links(sets)] == [{0, 1000}]
+    assert time.process_time() - began < 10
+
+
 def test_repeated_passages(documents, texts):
     seen, want = set(), {}
     for i, text in texts:
