@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeprep.llm.portions import portions
-from lakeprep.llm.worker import forget, kept, vocabulary_path
+from lakeprep.llm.worker import borrowed, forget, vocabulary_path
 from lakeprep.workspace import work_root
 
 VOCABULARY = "word_bpe_49k.json"
@@ -58,8 +58,7 @@ class WordCoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends_word[i] = token.endswith(WORD_END)
-        self.parts: dict[str, bytes] = {"": b""}
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}  # and parts of words, which are words too
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -75,19 +74,19 @@ class WordCoder:
     def _learn(self, words: set[str]) -> None:
         new_words = words.difference(self.words)
         if len(self.words) + len(new_words) > CACHED_WORDS:
-            self.words, self.parts, new_words = {}, {"": b""}, words
+            self.words, new_words = {"": b""}, words
         plain = {}
         for word in new_words:
             if found := _PLAIN_WORD.fullmatch(word):
                 plain[word] = found[1].lower(), found[2]
             else:
                 self.words[word] = self._encode(word).tobytes()
-        new = list({p for both in plain.values() for p in both}.difference(self.parts))
+        new = list({p for both in plain.values() for p in both}.difference(self.words))
         for start in range(0, len(new), PARTS_AT_ONCE):
             own = new[start : start + PARTS_AT_ONCE]
-            self.parts.update(zip(own, self._encode_parts(own)))
+            self.words.update(zip(own, self._encode_parts(own)))
         for word, (letters, marks) in plain.items():
-            self.words[word] = self.parts[letters] + self.parts[marks]
+            self.words[word] = self.words[letters] + self.words[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -111,22 +110,22 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = vocabulary or vocabulary_path(VOCABULARY)
         forget(but=("words", path))
-        coder = kept(("words", path), lambda: WordCoder(path))
-        end = np.array([DOCUMENT_END], "<u4").tobytes()
-        for batch in batches:
-            rows: list[tuple] = []
-            encoded = (ids for part in portions(batch["text"], CHARS_AT_ONCE) for ids in coder.encode(part))
-            for doc_id, own_ids in zip(batch["doc_id"].to_pylist(), encoded):
-                ids = own_ids + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
-            columns = list(zip(*rows)) if rows else [()] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names
-            )
+        with borrowed(("words", path), lambda: WordCoder(path)) as coder:
+            end = np.array([DOCUMENT_END], "<u4").tobytes()
+            for batch in batches:
+                rows: list[tuple] = []
+                encoded = (ids for part in portions(batch["text"], CHARS_AT_ONCE) for ids in coder.encode(part))
+                for doc_id, own_ids in zip(batch["doc_id"].to_pylist(), encoded):
+                    ids = own_ids + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at : at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                columns = list(zip(*rows)) if rows else [()] * 5
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(columns, kinds)], names
+                )
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 

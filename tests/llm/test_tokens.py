@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from lakeprep.llm import byte_pairs, packing, token_counts
+from lakeprep.llm import byte_pairs, packing, token_counts, worker
 from lakeprep.llm.spans import SPLIT_PATTERN
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -112,3 +113,13 @@ def test_words_of_a_large_vocabulary_are_encoded_once():
         for start in range(0, len(words), 10_000):
             coder.encode([" ".join(words[start : start + 10_000])])
     assert len(asked) == len(words)
+
+
+def test_workers_free_what_no_task_uses(monkeypatch):
+    monkeypatch.setattr(worker, "IDLE_SECONDS", 0.5)
+    made = []
+    for wait in (0, 2, 0):
+        with worker.borrowed(("numbers",), lambda: made.append(1) or [1, 2]) as numbers:
+            assert numbers == [1, 2]
+        time.sleep(wait)
+    assert len(made) == 2
