@@ -13,7 +13,7 @@ from lakeprep.functions.names import sanitize_columns, snake_case_columns
 from lakeprep.operators.explore import count_by, preview
 from lakeprep.sinks import catalog
 from lakeprep.sinks.catalog import register_table
-from lakeprep.sinks.landing import choose_part_lines, land_raw
+from lakeprep.sinks.landing import choose_part_lines, choose_tasks, land_raw
 from lakeprep.sinks.parquet import write_staged
 from lakeprep.sources.delimited import Dialect, infer_types, read_delimited, with_source_file
 from lakeprep.sources.staged import read_staged
@@ -81,6 +81,16 @@ def test_null_partition_key_and_overwrite_modes(spark, scratch):
     assert [r.y for r in read_staged(spark, path).collect()] == [2]
 
 
+def test_balancing_shuffles_unsorted_whatever_the_session_says(spark, scratch, monkeypatch):
+    asked = []
+    df = spark.range(9).selectExpr("id", "id % 2 as uf")
+    hint = type(df).hint
+    monkeypatch.setattr(type(df), "hint", lambda self, *a: asked.append(a) or hint(self, *a))
+    write_staged(df, f"{scratch}/t", ["uf"])
+    assert asked == [("rebalance", 200, "uf")]
+    assert spark.read.parquet(f"{scratch}/t").count() == 9
+
+
 def test_writer_cap_and_partition_pruning(spark, scratch):
     path = os.path.join(scratch, "capped")
     df = spark.range(5000).select((F.col("id") % 3).cast("int").alias("uf"), F.col("id"))
@@ -205,6 +215,12 @@ def test_parts_of_large_deliveries_fit_in_memory():
     assert choose_part_lines(1_000, 12) == 10_000
 
 
+def test_many_parts_share_tasks_that_need_no_sorted_shuffle():
+    assert choose_tasks(11_000_000, 370) == 200
+    assert choose_tasks(1_000, 8) == 8
+    assert choose_tasks(1_000_000_000, 5_000) == 2_000
+
+
 def test_landed_header_is_the_first_line_whatever_its_number(spark, scratch):
     files = spark.createDataFrame([(1, "a.txt"), (2, "b.txt")], "file_id long, file_name string")
     lines = spark.createDataFrame(
