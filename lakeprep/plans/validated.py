@@ -47,7 +47,9 @@ def _stage(tables: Tables, files: DataFrame, work: str, every_line: bool = False
     if not every_line:
         width = field_count(drop_trailing_cr(decode_latin1("header"))).alias("_width")
         records = records.join(maybe_broadcast(manifest.select("delivery", width)), "delivery")
-        records = records.filter(field_count(F.col("value")) == F.col("_width")).drop("_width")
+        # As an equality of the two, this would join by the count, and Spark would decode
+        # and count each line several times.
+        records = records.filter(field_count(F.col("value")) - F.col("_width") == 0).drop("_width")
     _, sample_name = landed_sample(manifest)
     schema = derive_schema(spark, raw_dir, manifest, sample_name, spec)
     check_state_source(schema, spec)
