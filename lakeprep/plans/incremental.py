@@ -158,17 +158,21 @@ class DeliveryStore:
         if first is None or first["file_id"] == self._schema_rows(first["schema"])[0]["sample_id"]:
             return
         schema = self._new_schema(first["raw"], first["file_name"], first["file_id"])
-        new, old = self.schema(schema), self.schema(first["schema"])
-        if (new.names, new.types) == (old.names, old.types):
-            changes = {"schema": F.lit(schema), "generation": F.lit(first["generation"] + 1)}
-            self._commit(visible.drop("applied").withColumns(changes))
-            return
-        staged = None
+        self._commit(self._switched(visible, first["schema"], schema, first["generation"] + 1))
+
+    def _switched(self, visible: DataFrame, old: str, new: str, generation: int) -> DataFrame:
+        """Log rows of ``visible`` under another schema; they are staged again only if it differs."""
+        before, after = self.schema(old), self.schema(new)
+        same = visible.drop("applied", "entry").withColumns(
+            {"schema": F.lit(new), "generation": F.lit(generation)}
+        )
+        if (before.names, before.types) == (after.names, after.types):
+            return same
+        staged = same.limit(0)
         for landed in visible.select("raw").distinct().collect():
             own = visible.where(F.col("raw") == landed["raw"])
-            part = self._stage(own, landed["raw"], schema, first["generation"] + 1)
-            staged = part if staged is None else staged.union(part)
-        self._commit(staged)
+            staged = staged.unionByName(self._stage(own, landed["raw"], new, generation))
+        return staged
 
     # -- applying ----------------------------------------------------------
 
@@ -200,12 +204,21 @@ class DeliveryStore:
                 lines = lines.where(F.col("file_id").isin(ids))
             raw = uuid.uuid4().hex
             manifest = land_raw(todo, lines, f"{self.root}/raw/{raw}")
-            schema = self._schema_name()
+            schema, others = self._schema_name(), None
+            generation = self.log().agg(F.max("generation")).first()[0] or 0
+            sample_id, sample = landed_sample(manifest)
+            stay = self.current().join(maybe_broadcast(todo.select("file_name")), "file_name", "left_anti")
+            stay = stay.checkpoint()
+            lowest = stay.agg(F.min("file_id")).first()[0]
             if schema is None:
-                sample_id, sample = landed_sample(manifest)
                 schema = self._new_schema(raw, sample, sample_id)
-            generation = self.log().agg(F.max("generation")).first()[0] or 0
-            self._commit(self._stage(todo, raw, schema, generation))
+            elif lowest is None or sample_id < lowest:
+                # The batch brings the next schema, so it is staged under that at once.
+                old, schema = schema, self._new_schema(raw, sample, sample_id)
+                generation += 1
+                others = self._switched(stay, old, schema, generation)
+            rows = self._stage(todo, raw, schema, generation)
+            self._commit(rows if others is None else rows.unionByName(others))
         self._follow_sample()
         return n
 

@@ -218,3 +218,24 @@ def test_store_shares_files_and_keeps_rows_when_the_schema_stays(spark, folder,
     (run,) = (tmp_path / "together" / "rows").iterdir()
     states = together.per_state().count()
     assert len(list(run.rglob("*.parquet"))) == states
+
+
+def test_a_batch_with_the_next_schema_is_staged_once(spark, tmp_path, monkeypatch):
+    """Two deliveries, made up for the test; the smaller id arrives last and has a text column."""
+    row = "file_id long, file_name string, source_path string, delivered_at timestamp, exported_at timestamp, is_gzip boolean"
+    listing = spark.createDataFrame([(i, f"{i}.txt", "x", None, None, False) for i in (1, 2)], row)
+    listing = listing.withColumn("delivered_at", F.timestamp_seconds(10 - F.col("file_id")))
+    lines = [(i, n, t) for i, code in ((1, b"a;5"), (2, b"7;5")) for n, t in enumerate([b"Codigo;Municipio", code])]
+    lines = spark.createDataFrame(lines, "file_id long, line_no int, line binary")
+    store = DeliveryStore(spark, str(tmp_path / "store"), ingest.IngestSpec(state_source="municipio", partition_by=["uf"]))
+    staged, stage = [], store._stage
+
+    def noted(own, *rest):
+        staged.append(sorted(r.file_id for r in own.collect()))
+        return stage(own, *rest)
+
+    monkeypatch.setattr(store, "_stage", noted)
+    for i in (2, 1):
+        assert store.apply(listing.where(F.col("file_id") == i), lines) == 1
+    assert sorted(staged) == [[1], [2], [2]]
+    assert sorted(r[0] for r in store.table().collect()) == ["7", "a"]
